@@ -1,0 +1,21 @@
+"""Size-checked broadcast.
+
+Dimension tables (stores, configs, tier and SKU names) are tiny, but nothing
+in their schema says so.  ``bounded_broadcast`` counts at most ``max_rows + 1``
+rows before marking a side for broadcast; a larger side is returned untouched
+and Spark plans a shuffle join for it (AQE may still broadcast it at run time
+from measured shuffle sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
