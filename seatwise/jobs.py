@@ -271,7 +271,10 @@ def last_license_per_user(spark, root):
 
 
 def license_precedence(spark, root):
-    return A.license_precedence(_seats(_tables(spark, root)))
+    return A.license_precedence(_seats(_tables(spark, root))).select(
+        "user_key", "parent_resource", "source_rank", "position", "license_assignment_state",
+        "create_time", "last_login_time", "has_license",
+    )
 
 
 def report_totals(spark, root):
@@ -317,7 +320,8 @@ def join_license_status(spark, root):
 def remove_revoked_seats(spark, root):
     t = _tables(spark, root)
     outcomes = G.revocation_cycle(_seats(t), t.failures, AS_OF, INACTIVITY_DAYS)
-    return J.remove_revoked_seats(t.licenses, outcomes.where(F.col("outcome") == G.REVOKED))
+    kept = J.remove_revoked_seats(t.licenses, outcomes.where(F.col("outcome") == G.REVOKED))
+    return kept.select(*t.licenses.columns)
 
 
 # Scalar functions
@@ -502,7 +506,9 @@ def daily_audit_stream(spark, root):
     t = _tables(spark, root)
     folder = run_folder(spark, "audit-stream")
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/table", f"{folder}/reports")
-    q = start_daily_audit_stream(spark, t.path("logs"), _lookups(t), paths, FIRST_DAY, LAST_DAY, STREAM_LATENESS)
+    q = start_daily_audit_stream(
+        spark, root, _lookups(t), paths, FIRST_DAY, LAST_DAY, STREAM_LATENESS, file_glob="logs.parquet"
+    )
     q.awaitTermination()
     return read_stream_audit(spark, paths)
 
@@ -513,7 +519,7 @@ def last_activity_stream(spark, root):
 
     t = _tables(spark, root)
     folder = run_folder(spark, "last-activity-stream")
-    q = start_last_activity_stream(spark, t.path("logs"), f"{folder}/table", f"{folder}/checkpoint")
+    q = start_last_activity_stream(spark, root, f"{folder}/table", f"{folder}/checkpoint", file_glob="logs.parquet")
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/table")
 

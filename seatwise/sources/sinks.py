@@ -46,8 +46,14 @@ def audit_csv_frame(rows: DataFrame) -> DataFrame:
     )
 
 
+# Reading back: an unquoted empty field is NULL and a quoted one ("") the empty
+# string.  The CSV reader turns any field equal to ``nullValue`` into NULL, so
+# it gets a marker that never occurs instead of its default empty string.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_audit_csv(spark, uri: str) -> DataFrame:
-    return spark.read.schema(schemas.USAGE_AUDIT).options(**CSV_OPTIONS).csv(uri)
+    return spark.read.schema(schemas.USAGE_AUDIT).options(**READ_OPTIONS).csv(uri)
 
 
 def write_audit_csv(rows: DataFrame, root: str, as_of, single_file: bool = True) -> CsvExport:
@@ -57,12 +63,17 @@ def write_audit_csv(rows: DataFrame, root: str, as_of, single_file: bool = True)
     file, which suits a daily report.  An empty audit still gets its header.
     """
     uri = report_path(root, as_of)
+    export_audit_csv(rows, uri, single_file)
+    back = read_audit_csv(rows.sparkSession, uri)
+    return CsvExport(uri, back.count(), back)
+
+
+def export_audit_csv(rows: DataFrame, uri: str, single_file: bool = True) -> None:
+    """Write audit rows as CSV at ``uri`` (overwriting), without reading them back."""
     frame = audit_csv_frame(rows)
     if single_file:
         frame = frame.coalesce(1)
     frame.write.mode("overwrite").options(**CSV_OPTIONS).csv(uri)
-    back = read_audit_csv(rows.sparkSession, uri)
-    return CsvExport(uri, back.count(), back)
 
 
 def _read_if_present(spark, path: str) -> DataFrame | None:

@@ -11,6 +11,7 @@ both by overwrite, so a replayed batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwise import schemas
+from seatwise.functions.identity import is_human
 from seatwise.functions.time import instant, mdy
 from seatwise.operators import filters as Fl
 from seatwise.operators.joins import nearest_prompt
@@ -25,10 +27,15 @@ from seatwise.plans.activity import daily_windows, window_of
 from seatwise.plans.reports import LicenceLookups, enrich_activity
 from seatwise.policy import DEFAULT_POLICY, Policy
 from seatwise.schemas import AUDIT_COLUMNS
-from seatwise.sources.sinks import write_audit_csv
+from seatwise.functions.time import report_path
+from seatwise.sources.sinks import export_audit_csv
 from seatwise.sources.tables import scan_logs
 
 
+# Window reports written concurrently when one batch closes several windows.
+REPORT_WRITERS = 8
+
+
 @dataclass
 class StreamPaths:
     """Where a streaming audit keeps its checkpoint, its table and its CSV reports."""
@@ -43,15 +50,28 @@ def _iso(col: str):
 
 
 def closed_windows(stream: DataFrame, first_day: dt.date, last_day: dt.date, lateness: str, policy: Policy) -> DataFrame:
-    """Latest query instant per (window, user), emitted once the window is final."""
+    """Latest query instant per (window, user), emitted once the window is final.
+
+    The watermark is taken over every log row with an event time, not only
+    query rows, so a window closes when the log as a whole has moved on.  To
+    keep Catalyst from pushing the query filter below the watermark, rows are
+    not filtered before the aggregate: rows that are not human queries of
+    the span get a NULL user, which forms one small group per window and is
+    dropped from the output.
+    """
     start, end = daily_windows(first_day, last_day, policy.audit_close_hour)
-    rows = Fl.query_rows(scan_logs(stream), policy).where(
-        F.col("timestamp").isNotNull() & (F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end))
+    rows = Fl.with_identity(scan_logs(stream.withWatermark("timestamp", lateness)))
+    counts = (
+        (F.col("service_name") == policy.service_name)
+        & Fl.user_query_method(F.col("method_name"), policy)
+        & is_human(F.col("identity"), policy.service_account_suffix)
+        & (F.col("timestamp") >= instant(start))
+        & (F.col("timestamp") < instant(end))
     )
     w = F.window("timestamp", "1 day", "1 day", f"{policy.audit_close_hour} hours")
     return (
-        rows.withWatermark("timestamp", lateness)
-        .groupBy(w.alias("w"), F.col("identity").alias("user_email"))
+        rows.where(F.col("timestamp").isNotNull())
+        .groupBy(w.alias("w"), F.when(counts, F.col("identity")).alias("user_email"))
         .agg(F.max("timestamp").alias("last_ts"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_email", "last_ts")
     )
@@ -62,7 +82,7 @@ def audit_closed_batch(
 ) -> None:
     """Match one batch of closed windows to prompts and seats, then write it."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    batch = batch.where(F.col("user_email").isNotNull()).persist()
     span = batch.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).select(
         _iso("lo").alias("lo"), _iso("hi").alias("hi")
     ).first()
@@ -91,18 +111,42 @@ def audit_closed_batch(
         .partitionBy("window_start")
         .parquet(paths.table)
     )
-    # One report per closed window; a batch closes few windows (one a day in
-    # steady state), so this loop runs over window bounds, not over rows.
+    # One report per closed window.  A batch closes one window a day in
+    # steady state (more when catching up), so this runs over window bounds,
+    # not rows; the writes are independent Spark jobs submitted side by side.
     stored = spark.read.parquet(paths.table)
-    for row in batch.select(_iso("window_start").alias("s"), _iso("window_end").alias("e")).distinct().collect():
-        rows = stored.where(F.col("window_start") == instant(row["s"]))
-        write_audit_csv(rows, paths.reports, row["e"])
+    bounds = batch.select(_iso("window_start").alias("s"), _iso("window_end").alias("e")).distinct().collect()
+
+    def report(bound) -> None:
+        rows = stored.where(F.col("window_start") == instant(bound["s"]))
+        export_audit_csv(rows, report_path(paths.reports, bound["e"]))
+
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        list(pool.map(report, bounds))
     batch.unpersist()
 
 
+def log_stream(spark: SparkSession, logs_dir: str, file_glob: str | None, max_files: int | None) -> DataFrame:
+    """The log folder as a stream with the declared schema."""
+    reader = spark.readStream.schema(schemas.LOGS)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(logs_dir)
+
+
+def log_batch(spark: SparkSession, logs_dir: str, file_glob: str | None) -> DataFrame:
+    """The same files read as a table, for the per-batch prompt match."""
+    reader = spark.read.schema(schemas.LOGS)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(logs_dir)
+
+
 def start_daily_audit_stream(
     spark: SparkSession,
-    logs_path: str,
+    logs_dir: str,
     lookups: LicenceLookups,
     paths: StreamPaths,
     first_day: dt.date,
@@ -111,13 +155,15 @@ def start_daily_audit_stream(
     policy: Policy = DEFAULT_POLICY,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
-    """Start the incremental audit over the log folder or file at ``logs_path``."""
-    reader = spark.readStream.schema(schemas.LOGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(logs_path)
-    flat_logs = scan_logs(spark.read.schema(schemas.LOGS).parquet(logs_path))
+    """Start the incremental audit over the log files in the folder ``logs_dir``.
+
+    ``file_glob`` narrows the folder to matching file names; files are
+    taken in arrival order, ``max_files_per_trigger`` at a time.
+    """
+    stream = log_stream(spark, logs_dir, file_glob, max_files_per_trigger)
+    flat_logs = scan_logs(log_batch(spark, logs_dir, file_glob))
     closed = closed_windows(stream, first_day, last_day, lateness, policy)
     writer = (
         closed.writeStream.outputMode("append")

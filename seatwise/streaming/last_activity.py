@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seatwise import schemas
 from seatwise.operators import filters as Fl
 from seatwise.policy import DEFAULT_POLICY, Policy
 from seatwise.sources.tables import scan_logs
+from seatwise.streaming.daily_audit import log_stream
 
 
 def latest_queries(stream: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -32,17 +32,16 @@ def latest_queries(stream: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
 def start_last_activity_stream(
     spark: SparkSession,
-    logs_path: str,
+    logs_dir: str,
     table_path: str,
     checkpoint: str,
     policy: Policy = DEFAULT_POLICY,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(schemas.LOGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    current = latest_queries(reader.parquet(logs_path), policy)
+    """Keep ``table_path`` equal to the latest-query table of the log read so far."""
+    current = latest_queries(log_stream(spark, logs_dir, file_glob, max_files_per_trigger), policy)
 
     def publish(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
