@@ -66,7 +66,11 @@ def query_rows(flat_logs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 
 def prompt_events(flat_logs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Prompt rows of the main activity log with their text; empty texts are kept."""
+    """Prompt rows of the main activity log with their text; empty texts are kept.
+
+    Filters on stored columns should be applied to ``flat_logs`` before this
+    step, so the payload is parsed only for the rows that remain.
+    """
     return (
         flat_logs.where(F.col("log_name") == policy.activity_log)
         .select("insert_id", F.col("timestamp").alias("prompt_ts"), prompt_text(F.col("json_payload")).alias("prompt"))

@@ -98,14 +98,18 @@ def window_bounds(as_of, hours_back: int) -> tuple[dt.datetime, dt.datetime]:
 
 
 def window_users(flat_logs: DataFrame, since, until, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Latest query instant per human identity within the closed window."""
-    rows = Fl.time_window_filter(Fl.query_rows(flat_logs, policy), since, until)
+    """Latest query instant per human identity within the closed window.
+
+    The time bound comes first: it is the most selective test and reaches
+    the scan, so identities are resolved only for rows inside the window.
+    """
+    rows = Fl.query_rows(Fl.time_window_filter(flat_logs, since, until), policy)
     return A.last_active_timestamp(rows)
 
 
 def window_prompts(flat_logs: DataFrame, since, until, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Prompt rows logged within the closed window."""
-    return Fl.time_window_filter(Fl.prompt_events(flat_logs, policy), since, until, col="prompt_ts")
+    """Prompt rows logged within the closed window; JSON is parsed only inside it."""
+    return Fl.prompt_events(Fl.time_window_filter(flat_logs, since, until), policy)
 
 
 def window_band_join(flat_logs: DataFrame, since, until, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -106,11 +106,11 @@ def daily_audit_backfill(
     def window_start(c):
         return window_of(c, policy.audit_close_hour)[0]
 
-    queries = Fl.query_rows(flat_logs, policy).where(in_span(F.col("timestamp")))
+    queries = Fl.query_rows(flat_logs.where(in_span(F.col("timestamp"))), policy)
     users = A.last_active_timestamp(
         queries.withColumn("window_start", window_start(F.col("timestamp"))), keys=("window_start",)
     )
-    prompts = Fl.prompt_events(flat_logs, policy).where(in_span(F.col("prompt_ts")))
+    prompts = Fl.prompt_events(flat_logs.where(in_span(F.col("timestamp"))), policy)
     prompts = prompts.withColumn("window_start", window_start(F.col("prompt_ts")))
     near = nearest_prompt(users, prompts, policy.prompt_tolerance_ms, keys=("window_start",))
     activity = near.select(

@@ -89,8 +89,8 @@ def audit_closed_batch(
     if span is None or span["lo"] is None:
         batch.unpersist()
         return
-    prompts = Fl.prompt_events(flat_logs, policy).where(
-        (F.col("prompt_ts") >= instant(span["lo"])) & (F.col("prompt_ts") < instant(span["hi"]))
+    prompts = Fl.prompt_events(
+        flat_logs.where((F.col("timestamp") >= instant(span["lo"])) & (F.col("timestamp") < instant(span["hi"]))), policy
     )
     prompts = prompts.withColumn("window_start", window_of(F.col("prompt_ts"), policy.audit_close_hour)[0])
     near = nearest_prompt(
