@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (spaces, tabs, line breaks, no-break
-# and other Unicode spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# en quad to hair space range, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text after a "/subject/" whose remainder to the end is non-empty and holds
 # no line break.  The leftmost such segment wins.
@@ -15,8 +21,12 @@ _SUBJECT = r"/subject/([^\n]+)\z"
 
 
 def strip_edges(c: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    ``btrim`` with an explicit character set runs as a plain scan of both
+    ends, several times cheaper than a regular expression over every row.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def user_key(c: Column) -> Column:
