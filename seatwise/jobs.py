@@ -574,3 +574,17 @@ def late_arrivals(spark, root):
 def dormant_seats_by_store(spark, root):
     t = _tables(spark, root)
     return S.dormant_seats_by_store(t.subscriptions, t.licenses, t.source_errors, AS_OF, INACTIVITY_DAYS)
+
+
+# Added reports
+
+
+def weekly_active_users(spark, root):
+    """Sketched weekly active humans, merged from daily sketches."""
+    return P.weekly_active_users(_flat(_tables(spark, root)))
+
+
+def seats_by_product(spark, root):
+    """Assigned, dormant and never-used seats per product name."""
+    t = _tables(spark, root)
+    return S.seats_by_product(_seats(t), t.license_configs, t.tier_names, t.sku_names, AS_OF, INACTIVITY_DAYS)

@@ -51,8 +51,12 @@ def resolved_principal_filter(df: DataFrame) -> DataFrame:
 
 
 def human_identity(df: DataFrame, policy: Policy = DEFAULT_POLICY, col: str = "identity") -> DataFrame:
-    """Drop empty identities and service accounts."""
-    return df.where(is_human(F.col(col), policy.service_account_suffix))
+    """Drop empty identities and service accounts.
+
+    The explicit NULL test matches what joins on the identity infer, so every
+    use of the same rows plans identically and Spark can reuse one shuffle.
+    """
+    return df.where(F.col(col).isNotNull() & is_human(F.col(col), policy.service_account_suffix))
 
 
 def query_rows(flat_logs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

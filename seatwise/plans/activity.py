@@ -237,3 +237,20 @@ def late_arrivals(
         )
         .select("window_start", "entries", "late_entries", "late_query_users")
     )
+
+
+def weekly_active_users(flat_logs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Estimated distinct human identities per ISO week (weeks start on Monday, UTC).
+
+    Daily sketches are built first and merged per week with ``hll_union_agg``,
+    so a week costs seven small sketches instead of a second pass over its
+    rows, and the same daily sketches can be stored and re-merged for any span.
+    """
+    rows = Fl.query_rows(flat_logs, policy).where(F.col("timestamp").isNotNull())
+    daily = rows.groupBy(utc_date(F.col("timestamp")).alias("date")).agg(
+        F.hll_sketch_agg("identity", HLL_LG_K).alias("sketch")
+    )
+    return (
+        daily.groupBy(F.date_trunc("week", F.col("date")).cast("date").alias("week_start"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_users_est"), F.count(F.lit(1)).alias("active_days"))
+    )

@@ -280,3 +280,31 @@ def inactive_vs_dormant(inactive: DataFrame, dormant: DataFrame, policy: Policy
         F.min("act")["last_activity"].alias("log_last_activity"),
         F.countDistinct("seat").alias("dormant_seats"),
     )
+
+
+def seats_by_product(
+    seats: DataFrame,
+    license_configs: DataFrame,
+    tier_names: DataFrame,
+    sku_names: DataFrame,
+    as_of,
+    inactivity_days: int = 45,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Assigned, dormant and never-used seats per product display name.
+
+    Seats are distinct ``(source_rank, position)`` listings of readable
+    stores; the product is resolved from each seat's config as in the usage
+    audit.  Shows which licence product carries the idle seats.
+    """
+    cut = instant(cutoff_instant(as_of, inactivity_days))
+    distinct = Fl.assigned_filter(seats).groupBy("source_rank", "position").agg(
+        F.max("license_config").alias("license_config"), F.max("last_login_time").alias("last_login_time")
+    )
+    named = resolve_license_type(distinct, license_configs, tier_names, sku_names, policy.default_product)
+    login = F.col("last_login_time")
+    return named.groupBy("license_type").agg(
+        F.count(F.lit(1)).alias("assigned_seats"),
+        F.count_if(login.isNull() | (login < cut)).alias("dormant_seats"),
+        F.count_if(login.isNull()).alias("never_used"),
+    )

@@ -57,3 +57,21 @@ def test_with_rank_matches_sorted_order(spark):
     got = [(r["k"], r["name"], r["i"]) for r in sorted(ranked, key=lambda r: r["rank"])]
     assert got == sorted(rows, key=lambda r: (-r[0], r[1], r[2]))
     assert sorted(r["rank"] for r in ranked) == list(range(1, 3001))
+
+
+def test_weekly_sketches_within_bound(spark, sf001):
+    from seatwise.operators.filters import query_rows
+    from seatwise.sources.tables import Tables, scan_logs
+
+    rows = query_rows(scan_logs(Tables(spark, sf001).logs)).where(F.col("timestamp").isNotNull())
+    exact = {
+        r["w"]: r["n"]
+        for r in rows.groupBy(F.date_trunc("week", F.to_date("timestamp")).cast("date").alias("w"))
+        .agg(F.countDistinct("identity").alias("n"))
+        .collect()
+    }
+    est = {r["week_start"]: r["active_users_est"] for r in jobs.weekly_active_users(spark, sf001).collect()}
+    assert set(exact) == set(est)
+    for week, n in exact.items():
+        assert abs(est[week] - n) <= (0 if n < 100 else 0.05 * n)
+        assert week.weekday() == 0
