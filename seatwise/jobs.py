@@ -150,6 +150,8 @@ def write_license_snapshot(spark, root):
     run = G.run_revocation_cycle(
         _seats(t), t.licenses, t.failures, folder, f"{folder}/trail", RUN_ID, AS_OF, INACTIVITY_DAYS, dry_run=False
     )
+    if run.snapshot_path is None:
+        return t.licenses
     return spark.read.schema(schemas.LICENSES).parquet(run.snapshot_path)
 
 
@@ -535,7 +537,7 @@ def unlicensed_active_users(spark, root):
     t = _tables(spark, root)
     since, until = _audit_window()
     active = P.last_activity_with_prompt(_flat(t), since, until)
-    keys = t.licenses.select(F.lower("user_principal").alias("user_email"))
+    keys = _seats(t).select(F.lower("user_principal").alias("user_email"))
     return active.join(keys, "user_email", "left_anti").select("user_email", "last_used_date")
 
 
@@ -588,3 +590,16 @@ def seats_by_product(spark, root):
     """Assigned, dormant and never-used seats per product name."""
     t = _tables(spark, root)
     return S.seats_by_product(_seats(t), t.license_configs, t.tier_names, t.sku_names, AS_OF, INACTIVITY_DAYS)
+
+
+def lookback_bounds(spark, root):
+    """Each entry against the inactivity cutoffs (day and instant) and the audit window."""
+    return P.lookback_bounds(_flat(_tables(spark, root)), AS_OF, INACTIVITY_DAYS, AUDIT_AS_OF, AUDIT_HOURS)
+
+
+REPORT_ROOT = "reports"
+
+
+def report_path(spark, root):
+    """Dated CSV report path of every daily window with human queries, under ``reports``."""
+    return P.report_paths(_flat(_tables(spark, root)), REPORT_ROOT, FIRST_DAY, LAST_DAY)

@@ -254,3 +254,37 @@ def weekly_active_users(flat_logs: DataFrame, policy: Policy = DEFAULT_POLICY) -
         daily.groupBy(F.date_trunc("week", F.col("date")).cast("date").alias("week_start"))
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_users_est"), F.count(F.lit(1)).alias("active_days"))
     )
+
+
+def lookback_bounds(flat_logs: DataFrame, as_of, inactivity_days: int, audit_as_of, hours_back: int) -> DataFrame:
+    """Where each log entry falls against the run's clocks.
+
+    Per entry with an event time: its UTC day, whether that day is on or after
+    the inactivity cutoff day (``as_of`` minus ``inactivity_days``), whether
+    the instant is on or after the cutoff instant, and whether it lies in the
+    closed audit window ``[audit_as_of - hours_back, audit_as_of]``.
+    """
+    day_cut = cutoff_date(as_of, inactivity_days)
+    instant_cut = utc(as_of) - dt.timedelta(days=inactivity_days)
+    since, until = window_bounds(audit_as_of, hours_back)
+    ts = F.col("timestamp")
+    return flat_logs.where(ts.isNotNull()).select(
+        "insert_id",
+        utc_date(ts).alias("event_date"),
+        (utc_date(ts) >= F.lit(day_cut)).alias("active_by_date"),
+        (ts >= instant(instant_cut)).alias("active_by_instant"),
+        ts.between(instant(since), instant(until)).alias("in_audit_window"),
+    )
+
+
+def report_paths(flat_logs: DataFrame, root: str, first_day: dt.date, last_day: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The dated report path of every daily audit window that has human queries."""
+    from seatwise.functions.time import report_path_col
+
+    start, end = daily_windows(first_day, last_day, policy.audit_close_hour)
+    rows = Fl.query_rows(
+        flat_logs.where((F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end))), policy
+    )
+    _, w_end = window_of(F.col("timestamp"), policy.audit_close_hour)
+    ends = rows.select(w_end.alias("window_end")).distinct()
+    return ends.select("window_end", report_path_col(root, F.col("window_end")).alias("report_path"))

@@ -274,9 +274,9 @@ def run_revocation_cycle(
     outcomes = spark.read.parquet(out_path)
 
     snapshot_path = None
-    if not dry_run:
+    revoked = outcomes.where(F.col("outcome") == REVOKED)
+    if not dry_run and not revoked.isEmpty():
         snapshot_path = f"{run_root}/snapshot"
-        revoked = outcomes.where(F.col("outcome") == REVOKED)
         write_license_snapshot(remove_revoked_seats(licenses, revoked), snapshot_path)
 
     events = union_audit_events(
