@@ -2,11 +2,12 @@
 
 The prompt match pairs each user's last query time with prompts logged less
 than a tolerance away, in either direction, with no equality key.  Written
-literally that is a nested-loop join.  Here it is an equi-join on time
-buckets as wide as the tolerance: a prompt lands in one bucket, a user probes
-its own bucket and both neighbours, and the exact distance test runs as the
-join's residual predicate.  Bursts make hot buckets; the join is an inner
-equi-join, so AQE's skew handling can split them on either side.
+literally that is a nested-loop join.  ``time_band_join`` returns every such
+pair, so it is an equi-join on time buckets as wide as the tolerance: a
+prompt lands in one bucket, a user probes its own bucket and both
+neighbours, and the exact distance test runs as the join's residual
+predicate.  ``nearest_prompt`` needs one prompt per user and never builds the
+pairs; see its docstring.
 """
 
 from __future__ import annotations
@@ -62,28 +63,128 @@ def time_band_join(
     )
 
 
+def _idiv(c: Column, n: int) -> Column:
+    """Floor division of a non-negative microsecond count (exact below 2**53)."""
+    return F.floor(c / F.lit(n)).cast("long")
+
+
 def nearest_prompt(
     users: DataFrame, prompts: DataFrame, tolerance_ms: int = 30_000, keys: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Per user, the single nearest prompt of the band join; unmatched users keep NULLs.
+    """Per user, the single nearest prompt less than ``tolerance_ms`` away; unmatched users keep NULLs.
+
+    Distance is whole milliseconds, truncated; ties go to the earlier prompt,
+    then the smaller text.  The result equals taking the minimum over the
+    band join, but no user is ever paired with all prompts of a busy
+    interval:
 
-    Ties go to the earlier prompt, then the smaller text.  The choice is a
-    ``min(struct(distance, prompt_ts, prompt))`` aggregate, partially computed
-    before its shuffle, and the left join back to ``users`` runs on the key
-    both sides are already partitioned by.
+    * Prompts are reduced to one row per instant (smallest text), then
+      summarised per millisecond and per second (earliest and latest instant).
+    * Each user looks up the latest prompt at or before, and the earliest at
+      or after, its last query: among the instants of its own millisecond,
+      the millisecond summaries of its own second and the second summaries of
+      the surrounding seconds.  A lookup key holds at most 1000 rows (distinct
+      microseconds of a millisecond, milliseconds of a second), so a user's
+      work is bounded whatever the prompt density.
+    * Prompts before the query at the same truncated distance all lie in one
+      millisecond-wide interval; the earliest of them wins, found by a second
+      bounded lookup into at most two milliseconds of instants.
+
+    Both lookups are left joins whose right side per key is bounded, so a
+    hot key can only be hot on the user side, which AQE's skew handling can
+    split.
     """
-    best = (
-        _band_matches(users, prompts, tolerance_ms, keys)
-        .groupBy(*keys, "user_email")
-        .agg(F.min(F.struct("distance_ms", "prompt_ts", "prompt")).alias("best"))
+    tol_us = tolerance_ms * 1000
+    t = F.unix_micros(F.col("prompt_ts"))
+    instants = prompts.groupBy(*keys, t.alias("_t")).agg(F.min("prompt").alias("_text"))
+    per_ms = instants.groupBy(*keys, _idiv(F.col("_t"), 1000).alias("_ms")).agg(
+        F.min("_t").alias("_lo"), F.max("_t").alias("_hi")
+    )
+    per_sec = per_ms.groupBy(*keys, _idiv(F.col("_ms"), 1000).alias("_sec")).agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
+    )
+    # One lookup table: level 0 = instants keyed by millisecond, level 1 =
+    # millisecond summaries keyed by second, level 2 = second summaries.
+    table = (
+        instants.select(*keys, F.lit(0).alias("_lvl"), _idiv(F.col("_t"), 1000).alias("_key"),
+                        F.col("_t").alias("_lo"), F.col("_t").alias("_hi"), F.col("_t").alias("_sub"))
+        .unionByName(per_ms.select(*keys, F.lit(1).alias("_lvl"), _idiv(F.col("_ms"), 1000).alias("_key"),
+                                   "_lo", "_hi", F.col("_ms").alias("_sub")))
+        .unionByName(per_sec.select(*keys, F.lit(2).alias("_lvl"), F.col("_sec").alias("_key"),
+                                    "_lo", "_hi", F.col("_sec").alias("_sub")))
+    )
+
+    span_s = -(-tol_us // 1_000_000)
+    last = F.unix_micros(F.col("last_ts"))
+    u = users.select(*keys, "user_email", "last_ts", last.alias("_L"))
+    l_ms, l_sec = _idiv(F.col("_L"), 1000), _idiv(F.col("_L"), 1_000_000)
+    probe_keys = F.concat(
+        F.array(F.struct(F.lit(0).alias("lvl"), l_ms.alias("key")), F.struct(F.lit(1).alias("lvl"), l_sec.alias("key"))),
+        F.transform(F.sequence(F.lit(-span_s), F.lit(span_s)), lambda k: F.struct(F.lit(2).alias("lvl"), (l_sec + k).alias("key"))),
+    )
+    probes = u.select("*", F.explode_outer(probe_keys).alias("_p")).select(
+        *keys, "user_email", "last_ts", "_L", F.col("_p.lvl").alias("_lvl"), F.col("_p.key").alias("_key")
+    )
+    on = [probes[k] == table[k] for k in (*keys, "_lvl", "_key")]
+    hit = probes.join(table, on, "left").select(
+        *[probes[k] for k in keys], "user_email", "last_ts", "_L", probes["_lvl"], probes["_key"], "_lo", "_hi", "_sub"
+    )
+    lvl, L = F.col("_lvl"), F.col("_L")
+    before = (
+        F.when((lvl == 0) & (F.col("_lo") <= L), F.col("_lo"))
+        .when((lvl == 1) & (F.col("_sub") < l_ms), F.col("_hi"))
+        .when((lvl == 2) & (F.col("_sub") < l_sec), F.col("_hi"))
+    )
+    after = (
+        F.when((lvl == 0) & (F.col("_lo") >= L), F.col("_lo"))
+        .when((lvl == 1) & (F.col("_sub") > l_ms), F.col("_lo"))
+        .when((lvl == 2) & (F.col("_sub") > l_sec), F.col("_lo"))
+    )
+    sides = hit.groupBy(*keys, "user_email", "last_ts", "_L").agg(
+        F.max(before).alias("_pb"), F.min(after).alias("_pa")
+    )
+
+    # Second lookup: the earliest instant in the before side's distance class
+    # and the text at the after side's instant.
+    d_b = _idiv(L - F.col("_pb"), 1000)
+    d_a = _idiv(F.col("_pa") - L, 1000)
+    cls_hi = L - d_b * 1000
+    cls_lo = cls_hi - 999
+    sides = sides.select("*", d_b.alias("_db"), d_a.alias("_da"), cls_lo.alias("_clo"), cls_hi.alias("_chi"))
+    want = F.array_distinct(
+        F.filter(
+            F.array(
+                F.struct(F.lit("b").alias("side"), _idiv(F.col("_clo"), 1000).alias("ms")),
+                F.struct(F.lit("b").alias("side"), _idiv(F.col("_chi"), 1000).alias("ms")),
+                F.struct(F.lit("a").alias("side"), _idiv(F.col("_pa"), 1000).alias("ms")),
+            ),
+            lambda s: s["ms"].isNotNull(),
+        )
+    )
+    second = sides.select("*", F.explode_outer(want).alias("_w")).select(
+        "*", F.col("_w.side").alias("_side"), F.col("_w.ms").alias("_wms")
+    )
+    inst = instants.select(*keys, _idiv(F.col("_t"), 1000).alias("_ims"), "_t", "_text")
+    on2 = [second[k] == inst[k] for k in keys] + [second["_wms"] == inst["_ims"]]
+    found = second.join(inst, on2, "left").select(
+        *[second[k] for k in keys], "user_email", "last_ts", "_db", "_da", "_pa", "_clo", "_chi", "_side", "_t", "_text"
+    )
+    tt = F.col("_t")
+    b_pick = F.when((F.col("_side") == "b") & (tt >= F.col("_clo")) & (tt <= F.col("_chi")), F.struct(tt.alias("t"), F.col("_text").alias("text")))
+    a_pick = F.when((F.col("_side") == "a") & (tt == F.col("_pa")), F.struct(tt.alias("t"), F.col("_text").alias("text")))
+    best = found.groupBy(*keys, "user_email", "last_ts", "_db", "_da").agg(
+        F.min(b_pick).alias("_b"), F.min(a_pick).alias("_a")
     )
-    return users.join(best, [*keys, "user_email"], "left").select(
+    cand_b = F.when((F.col("_db") < tolerance_ms) & F.col("_b").isNotNull(), F.struct(F.col("_db").alias("d"), F.col("_b.t").alias("t"), F.col("_b.text").alias("text")))
+    cand_a = F.when((F.col("_da") < tolerance_ms) & F.col("_a").isNotNull(), F.struct(F.col("_da").alias("d"), F.col("_a.t").alias("t"), F.col("_a.text").alias("text")))
+    pick = F.least(cand_b, cand_a)
+    return best.select(
         *keys,
         "user_email",
         "last_ts",
-        F.col("best.prompt_ts").alias("prompt_ts"),
-        F.col("best.prompt").alias("prompt"),
-        F.col("best.distance_ms").alias("distance_ms"),
+        F.timestamp_micros(pick["t"]).alias("prompt_ts"),
+        pick["text"].alias("prompt"),
+        pick["d"].cast("long").alias("distance_ms"),
     )
 
 

@@ -1,4 +1,4 @@
-"""The bucketed prompt match against a brute-force match over every pair."""
+"""The prompt matches (all pairs and nearest) against brute force over every pair."""
 
 import datetime as dt
 import random
@@ -105,3 +105,21 @@ def test_window_key_keeps_matches_inside_a_window(spark):
     )
     got = nearest_prompt(users, prompts, TOL, keys=("window_start",)).collect()
     assert [r["prompt"] for r in got] == ["same window"]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.integers(min_value=0, max_value=10_000))
+def test_dense_prompts_against_brute_force(spark, seed):
+    """Many prompts inside single milliseconds and seconds, so every tie rule is exercised."""
+    rnd = random.Random(seed)
+    span = rnd.choice([3_000, 40_000, 3_000_000, 70_000_000])
+    users = [(f"u{i}", rnd.randrange(span)) for i in range(rnd.randrange(1, 15))]
+    prompts = [(rnd.randrange(span), rnd.choice(["a", "b", "c"])) for _ in range(rnd.randrange(0, 300))]
+    for _, t in users[:3]:
+        # Several prompts in the millisecond class just before a user, and one at the tolerance edge.
+        base = t - rnd.randrange(0, 29_000_000)
+        prompts += [(base - k, rnd.choice(["x", "y"])) for k in range(0, 1200, rnd.choice([37, 250, 999]))]
+        prompts += [(t - 29_999_999, "edge"), (t + 30_000_000, "out")]
+    prompts = [(p, s) for p, s in prompts if p >= 0]
+    u, p = _frames(spark, users, prompts)
+    assert _rows(nearest_prompt(u, p, TOL)) == _brute_nearest(users, prompts)
