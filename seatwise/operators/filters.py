@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.identity import is_human, resolve_principal, user_key
 from seatwise.functions.text import prompt_text
-from seatwise.functions.time import instant, valid_iso_day
+from seatwise.functions.time import instant, utc, valid_iso_day
 from seatwise.policy import DEFAULT_POLICY, Policy
+from seatwise.sources.tables import PARTITION_COLUMN
 
 ASSIGNED = "ASSIGNED"
 
@@ -37,7 +38,22 @@ def user_method_filter(flat_logs: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
 def time_window_filter(df: DataFrame, since, until, col: str = "timestamp") -> DataFrame:
     """Rows with ``since <= col <= until``; both ends are included."""
-    return df.where(F.col(col).between(instant(since), instant(until)))
+    return df.where(event_time_between(df, since, until, col))
+
+
+def event_time_between(df: DataFrame, since, until, col: str = "timestamp", until_inclusive: bool = True) -> Column:
+    """``since <= col <= until`` (or ``< until``), plus the matching date-partition bound.
+
+    When the rows come from a log stored partitioned by UTC date, the extra
+    predicate on ``log_date`` lets the scan skip every folder outside the
+    span; the instant test alone cannot prune folders.
+    """
+    lo, hi = instant(since), instant(until)
+    c = F.col(col)
+    cond = (c >= lo) & ((c <= hi) if until_inclusive else (c < hi))
+    if col == "timestamp" and PARTITION_COLUMN in df.columns:
+        cond = F.col(PARTITION_COLUMN).between(F.lit(utc(since).date()), F.lit(utc(until).date())) & cond
+    return cond
 
 
 def with_identity(flat_logs: DataFrame) -> DataFrame:

@@ -212,8 +212,7 @@ def late_arrivals(
     aggregation, then counted per window.
     """
     start, end = daily_windows(first_day, last_day, policy.audit_close_hour)
-    rows = flat_logs.where(F.col("timestamp").isNotNull())
-    rows = Fl.with_identity(rows)
+    rows = Fl.with_identity(flat_logs.where(F.col("timestamp").isNotNull()))
     human_query = (
         (F.col("service_name") == policy.service_name)
         & Fl.user_query_method(F.col("method_name"), policy)
@@ -282,9 +281,7 @@ def report_paths(flat_logs: DataFrame, root: str, first_day: dt.date, last_day:
     from seatwise.functions.time import report_path_col
 
     start, end = daily_windows(first_day, last_day, policy.audit_close_hour)
-    rows = Fl.query_rows(
-        flat_logs.where((F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end))), policy
-    )
+    rows = Fl.query_rows(flat_logs.where(Fl.event_time_between(flat_logs, start, end, until_inclusive=False)), policy)
     _, w_end = window_of(F.col("timestamp"), policy.audit_close_hour)
     ends = rows.select(w_end.alias("window_end")).distinct()
     return ends.select("window_end", report_path_col(root, F.col("window_end")).alias("report_path"))

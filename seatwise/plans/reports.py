@@ -100,17 +100,16 @@ def daily_audit_backfill(
     """
     start, end = daily_windows(first_day, last_day, policy.audit_close_hour)
 
-    def in_span(c):
-        return (c >= instant(start)) & (c < instant(end))
+    in_span = Fl.event_time_between(flat_logs, start, end, until_inclusive=False)
 
     def window_start(c):
         return window_of(c, policy.audit_close_hour)[0]
 
-    queries = Fl.query_rows(flat_logs.where(in_span(F.col("timestamp"))), policy)
+    queries = Fl.query_rows(flat_logs.where(in_span), policy)
     users = A.last_active_timestamp(
         queries.withColumn("window_start", window_start(F.col("timestamp"))), keys=("window_start",)
     )
-    prompts = Fl.prompt_events(flat_logs.where(in_span(F.col("timestamp"))), policy)
+    prompts = Fl.prompt_events(flat_logs.where(in_span), policy)
     prompts = prompts.withColumn("window_start", window_start(F.col("prompt_ts")))
     near = nearest_prompt(users, prompts, policy.prompt_tolerance_ms, keys=("window_start",))
     activity = near.select(

@@ -41,13 +41,19 @@ class Tables:
         return self._cache[name]
 
 
+# Date partition column of a log landed by ``store_logs_by_date``.
+PARTITION_COLUMN = "log_date"
+
+
 def scan_logs(logs: DataFrame) -> DataFrame:
     """Flat view of the log: the audit fields lifted out of ``proto_payload``.
 
     Values are exposed as stored; nested-schema pruning means only the fields a
-    later step uses are read from Parquet.
+    later step uses are read from Parquet.  A log stored partitioned by UTC
+    date keeps its ``log_date`` column, so time bounds can prune folders.
     """
     audit = "proto_payload.audit_log"
+    partition = [PARTITION_COLUMN] if PARTITION_COLUMN in logs.columns else []
     return logs.select(
         "insert_id",
         "timestamp",
@@ -59,6 +65,7 @@ def scan_logs(logs: DataFrame) -> DataFrame:
         F.col(f"{audit}.method_name").alias("method_name"),
         F.col(f"{audit}.authentication_info.principal_email").alias("principal_email"),
         F.col(f"{audit}.authentication_info.principal_subject").alias("principal_subject"),
+        *partition,
     )
 
 

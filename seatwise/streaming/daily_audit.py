@@ -90,7 +90,7 @@ def audit_closed_batch(
         batch.unpersist()
         return
     prompts = Fl.prompt_events(
-        flat_logs.where((F.col("timestamp") >= instant(span["lo"])) & (F.col("timestamp") < instant(span["hi"]))), policy
+        flat_logs.where(Fl.event_time_between(flat_logs, span["lo"], span["hi"], until_inclusive=False)), policy
     )
     prompts = prompts.withColumn("window_start", window_of(F.col("prompt_ts"), policy.audit_close_hour)[0])
     near = nearest_prompt(

@@ -99,3 +99,26 @@ def test_declared_schema_fills_missing_columns(spark, scratch):
     thin.write.parquet(f"{scratch}/thin")
     row = read_table(spark, f"{scratch}/thin", "logs").first()
     assert row["insert_id"] == "x" and row["proto_payload"] is None
+
+
+def test_date_partitioned_log_prunes_folders_and_gives_same_audit(spark, scratch, sf001):
+    import contextlib
+    import io
+
+    from seatwise import jobs
+    from seatwise.plans.reports import LicenceLookups, usage_audit
+    from seatwise.sources.licenses import scan_licenses
+    from seatwise.sources.tables import Tables, scan_logs
+
+    t = Tables(spark, sf001)
+    landed = sinks.store_logs_by_date(t.logs, f"{scratch}/logs")
+    lookups = LicenceLookups(scan_licenses(t.licenses, t.subscriptions, t.source_errors), t.license_configs, t.tier_names, t.sku_names)
+    stored = read_table(spark, f"{scratch}/logs", "logs")
+    assert "log_date" in stored.columns and landed.count() == t.logs.count()
+    got = usage_audit(scan_logs(stored), lookups, jobs.AUDIT_AS_OF)
+    want = usage_audit(scan_logs(t.logs), lookups, jobs.AUDIT_AS_OF)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(log_date" in out.getvalue()
