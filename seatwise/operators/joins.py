@@ -19,6 +19,7 @@ from seatwise.functions.identity import folded_user, user_key
 from seatwise.functions.text import resource_id, sku_key, slug_display_name
 from seatwise.functions.time import time_distance_ms
 from seatwise.operators.sizing import bounded_broadcast
+from seatwise.session import shared_root
 
 
 def _bucket(ts: Column, width_ms: int) -> Column:
@@ -63,6 +64,10 @@ def time_band_join(
     )
 
 
+# Width of the coarsest prompt summary, in microseconds.
+BLOCK_US = 10_000_000
+
+
 def _idiv(c: Column, n: int) -> Column:
     """Floor division of a non-negative microsecond count (exact below 2**53)."""
     return F.floor(c / F.lit(n)).cast("long")
@@ -80,12 +85,14 @@ def nearest_prompt(
 
     * Prompts are reduced to one row per instant (smallest text), then
       summarised per millisecond and per second (earliest and latest instant).
-    * Each user looks up the latest prompt at or before, and the earliest at
+    * Prompts are summarised per millisecond, second and ten-second block.
+      Each user looks up the latest prompt at or before, and the earliest at
       or after, its last query: among the instants of its own millisecond,
-      the millisecond summaries of its own second and the second summaries of
-      the surrounding seconds.  A lookup key holds at most 1000 rows (distinct
-      microseconds of a millisecond, milliseconds of a second), so a user's
-      work is bounded whatever the prompt density.
+      the millisecond summaries of its own second, the second summaries of
+      its own block and the summaries of the blocks within the tolerance.
+      A lookup key holds at most 1000 rows (distinct microseconds of a
+      millisecond, milliseconds of a second), so a user's work is bounded
+      whatever the prompt density.
     * Prompts before the query at the same truncated distance all lie in one
       millisecond-wide interval; the earliest of them wins, found by a second
       bounded lookup into at most two milliseconds of instants.
@@ -96,50 +103,65 @@ def nearest_prompt(
     """
     tol_us = tolerance_ms * 1000
     t = F.unix_micros(F.col("prompt_ts"))
-    instants = prompts.groupBy(*keys, t.alias("_t")).agg(F.min("prompt").alias("_text"))
-    per_ms = instants.groupBy(*keys, _idiv(F.col("_t"), 1000).alias("_ms")).agg(
+    # The instants feed four summaries and the second lookup; they are
+    # written once to the shared checkpoint folder so the prompt scan and its
+    # JSON parsing run once, and a lost executor cannot make them disagree.
+    shared_root(prompts.sparkSession)
+    instants = (
+        prompts.where(F.col("prompt_ts").isNotNull())
+        .groupBy(*keys, t.alias("_t"))
+        .agg(F.min("prompt").alias("_text"))
+        .checkpoint(eager=True)
+    )
+    # Summaries: earliest and latest instant per millisecond, second and
+    # ten-second block.  Level n is looked up by the unit of level n + 1, so a
+    # key holds at most 1000 (levels 0 and 1) or 10 (level 2) rows.
+    units = (1_000, 1_000_000, BLOCK_US)
+    per_ms = instants.groupBy(*keys, _idiv(F.col("_t"), units[0]).alias("_u")).agg(
         F.min("_t").alias("_lo"), F.max("_t").alias("_hi")
     )
-    per_sec = per_ms.groupBy(*keys, _idiv(F.col("_ms"), 1000).alias("_sec")).agg(
+    per_sec = per_ms.groupBy(*keys, _idiv(F.col("_lo"), units[1]).alias("_u")).agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
+    )
+    per_blk = per_sec.groupBy(*keys, _idiv(F.col("_lo"), units[2]).alias("_u")).agg(
         F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
     )
-    # One lookup table: level 0 = instants keyed by millisecond, level 1 =
-    # millisecond summaries keyed by second, level 2 = second summaries.
+
+    def level(df: DataFrame, lvl: int, unit: Column, key: Column) -> DataFrame:
+        return df.select(*keys, F.lit(lvl).alias("_lvl"), key.alias("_key"), "_lo", "_hi", unit.alias("_sub"))
+
     table = (
-        instants.select(*keys, F.lit(0).alias("_lvl"), _idiv(F.col("_t"), 1000).alias("_key"),
-                        F.col("_t").alias("_lo"), F.col("_t").alias("_hi"), F.col("_t").alias("_sub"))
-        .unionByName(per_ms.select(*keys, F.lit(1).alias("_lvl"), _idiv(F.col("_ms"), 1000).alias("_key"),
-                                   "_lo", "_hi", F.col("_ms").alias("_sub")))
-        .unionByName(per_sec.select(*keys, F.lit(2).alias("_lvl"), F.col("_sec").alias("_key"),
-                                    "_lo", "_hi", F.col("_sec").alias("_sub")))
+        level(instants.withColumns({"_lo": F.col("_t"), "_hi": F.col("_t")}), 0, F.col("_t"), _idiv(F.col("_t"), units[0]))
+        .unionByName(level(per_ms, 1, F.col("_u"), _idiv(F.col("_lo"), units[1])))
+        .unionByName(level(per_sec, 2, F.col("_u"), _idiv(F.col("_lo"), units[2])))
+        .unionByName(level(per_blk, 3, F.col("_u"), F.col("_u")))
     )
 
-    span_s = -(-tol_us // 1_000_000)
+    reach = -(-tol_us // BLOCK_US)
     last = F.unix_micros(F.col("last_ts"))
     u = users.select(*keys, "user_email", "last_ts", last.alias("_L"))
-    l_ms, l_sec = _idiv(F.col("_L"), 1000), _idiv(F.col("_L"), 1_000_000)
+    L = F.col("_L")
+    l_ms, l_sec, l_blk = (_idiv(L, n) for n in units)
     probe_keys = F.concat(
-        F.array(F.struct(F.lit(0).alias("lvl"), l_ms.alias("key")), F.struct(F.lit(1).alias("lvl"), l_sec.alias("key"))),
-        F.transform(F.sequence(F.lit(-span_s), F.lit(span_s)), lambda k: F.struct(F.lit(2).alias("lvl"), (l_sec + k).alias("key"))),
+        F.array(
+            F.struct(F.lit(0).alias("lvl"), l_ms.alias("key")),
+            F.struct(F.lit(1).alias("lvl"), l_sec.alias("key")),
+            F.struct(F.lit(2).alias("lvl"), l_blk.alias("key")),
+        ),
+        F.transform(F.sequence(F.lit(-reach), F.lit(reach)), lambda k: F.struct(F.lit(3).alias("lvl"), (l_blk + k).alias("key"))),
     )
     probes = u.select("*", F.explode_outer(probe_keys).alias("_p")).select(
         *keys, "user_email", "last_ts", "_L", F.col("_p.lvl").alias("_lvl"), F.col("_p.key").alias("_key")
     )
     on = [probes[k] == table[k] for k in (*keys, "_lvl", "_key")]
     hit = probes.join(table, on, "left").select(
-        *[probes[k] for k in keys], "user_email", "last_ts", "_L", probes["_lvl"], probes["_key"], "_lo", "_hi", "_sub"
-    )
-    lvl, L = F.col("_lvl"), F.col("_L")
-    before = (
-        F.when((lvl == 0) & (F.col("_lo") <= L), F.col("_lo"))
-        .when((lvl == 1) & (F.col("_sub") < l_ms), F.col("_hi"))
-        .when((lvl == 2) & (F.col("_sub") < l_sec), F.col("_hi"))
-    )
-    after = (
-        F.when((lvl == 0) & (F.col("_lo") >= L), F.col("_lo"))
-        .when((lvl == 1) & (F.col("_sub") > l_ms), F.col("_lo"))
-        .when((lvl == 2) & (F.col("_sub") > l_sec), F.col("_lo"))
+        *[probes[k] for k in keys], "user_email", "last_ts", "_L", probes["_lvl"], "_lo", "_hi", "_sub"
     )
+    lvl, sub = F.col("_lvl"), F.col("_sub")
+    # The probe's own unit at each level: the instant, millisecond, second, block.
+    own = F.when(lvl == 0, L).when(lvl == 1, l_ms).when(lvl == 2, l_sec).otherwise(l_blk)
+    before = F.when((sub < own) | ((lvl == 0) & (sub == own)), F.col("_hi"))
+    after = F.when((sub > own) | ((lvl == 0) & (sub == own)), F.col("_lo"))
     sides = hit.groupBy(*keys, "user_email", "last_ts", "_L").agg(
         F.max(before).alias("_pb"), F.min(after).alias("_pa")
     )
