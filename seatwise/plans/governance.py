@@ -259,7 +259,8 @@ def run_revocation_cycle(
 ) -> RevocationRun:
     """Compute the outcomes once, write the new snapshot, then append the trail.
 
-    The outcome table is written under ``run_root`` first and every later
+    ``run_root`` must be a new folder for this run.  The outcome table is
+    written under it first and every later
     step reads it back, so a lost executor cannot make the snapshot and the
     trail disagree.  The snapshot goes to a new folder, never the one read;
     a dry run writes none.  The trail is appended only after the snapshot
@@ -270,7 +271,7 @@ def run_revocation_cycle(
 
     spark = seats.sparkSession
     out_path = f"{run_root}/outcomes"
-    revocation_cycle(seats, failures, as_of, inactivity_days, dry_run, policy).write.mode("overwrite").parquet(out_path)
+    revocation_cycle(seats, failures, as_of, inactivity_days, dry_run, policy).write.mode("errorifexists").parquet(out_path)
     outcomes = spark.read.parquet(out_path)
 
     snapshot_path = None

@@ -68,12 +68,17 @@ def write_audit_csv(rows: DataFrame, root: str, as_of, single_file: bool = True)
     return CsvExport(uri, back.count(), back)
 
 
-def export_audit_csv(rows: DataFrame, uri: str, single_file: bool = True) -> None:
-    """Write audit rows as CSV at ``uri`` (overwriting), without reading them back."""
+def export_audit_csv(rows: DataFrame, uri: str, single_file: bool = True, replace: bool = False) -> None:
+    """Write audit rows as CSV at ``uri`` without reading them back.
+
+    An existing report at ``uri`` is an error unless ``replace`` is set, which
+    only a writer that owns the path (a stream re-emitting its own window)
+    should do.
+    """
     frame = audit_csv_frame(rows)
     if single_file:
         frame = frame.coalesce(1)
-    frame.write.mode("overwrite").options(**CSV_OPTIONS).csv(uri)
+    frame.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(uri)
 
 
 def _read_if_present(spark, path: str) -> DataFrame | None:

@@ -119,7 +119,7 @@ def audit_closed_batch(
 
     def report(bound) -> None:
         rows = stored.where(F.col("window_start") == instant(bound["s"]))
-        export_audit_csv(rows, report_path(paths.reports, bound["e"]))
+        export_audit_csv(rows, report_path(paths.reports, bound["e"]), replace=True)
 
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
         list(pool.map(report, bounds))
