@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.identity import is_human
 from seatwise.functions.labels import or_never
-from seatwise.functions.time import days_between, instant, iso_date, mdy, utc, utc_date
+from seatwise.functions.time import days_between, instant, iso_date, mdy, report_path_col, utc, utc_date
 from seatwise.operators import aggregates as A
 from seatwise.operators import filters as Fl
 from seatwise.operators.joins import nearest_prompt, time_band_join
+from seatwise.operators.ordering import with_rank
 from seatwise.policy import DEFAULT_POLICY, Policy
 
 
@@ -40,8 +41,6 @@ def inactive_users(flat_logs: DataFrame, as_of, inactivity_days: int = 45, polic
 
 def sort_oldest_first(inactive: DataFrame) -> DataFrame:
     """Rank inactive users oldest activity first, ``never`` before every date."""
-    from seatwise.operators.ordering import with_rank
-
     return with_rank(inactive, F.col("last_date").asc_nulls_first(), F.col("user").asc()).select(
         "rank", "user", "last_activity"
     )
@@ -85,8 +84,6 @@ def daily_usage(usage: DataFrame, as_of, days_back: int = 30) -> DataFrame:
 
 
 def sort_usage(daily: DataFrame) -> DataFrame:
-    from seatwise.operators.ordering import with_rank
-
     return with_rank(
         daily, F.col("date").desc(), F.col("engine_id").asc_nulls_first(), F.col("data_source").asc_nulls_first()
     )
@@ -278,8 +275,6 @@ def lookback_bounds(flat_logs: DataFrame, as_of, inactivity_days: int, audit_as_
 
 def report_paths(flat_logs: DataFrame, root: str, first_day: dt.date, last_day: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The dated report path of every daily audit window that has human queries."""
-    from seatwise.functions.time import report_path_col
-
     start, end = daily_windows(first_day, last_day, policy.audit_close_hour)
     rows = Fl.query_rows(flat_logs.where(Fl.event_time_between(flat_logs, start, end, until_inclusive=False)), policy)
     _, w_end = window_of(F.col("timestamp"), policy.audit_close_hour)

@@ -34,7 +34,17 @@ def test_log_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(proto_payload.audit_log.service_name,assistengine.apis.example)" in plan
     assert "StringContains(proto_payload.audit_log.method_name,StreamAssist)" in plan
     assert "GreaterThanOrEqual(timestamp,2026-12-30 21:00:00.0)" in plan
-    assert "EqualTo(log_name,projects/larkfield-assist-prod/logs/assistengine.apis.example%2Fuser_activity)" in plan
+
+
+def test_prompt_filters_reach_the_scan(spark, sf001):
+    # The nearest-prompt match checkpoints the prompt instants, so the prompt
+    # scan is checked on the band join, which reads the same prompt rows.
+    plan = _plan(jobs.time_band_join(spark, sf001))
+    prompt_scans = [b for b in plan.split("\n\n") if "Scan parquet" in b and "log_name" in b]
+    assert prompt_scans
+    scan = prompt_scans[0]
+    assert "EqualTo(log_name,projects/larkfield-assist-prod/logs/assistengine.apis.example%2Fuser_activity)" in scan
+    assert "GreaterThanOrEqual(timestamp,2026-12-30 21:00:00.0)" in scan
 
 
 def test_seat_scan_reads_only_needed_columns(spark, sf001):
