@@ -47,7 +47,15 @@ def prompt_text(payload: Column, path: str = PROMPT_PATH) -> Column:
     Strings give their decoded text, numbers and booleans their literal; JSON
     null, objects, arrays, missing paths and invalid JSON give NULL.
     """
+
+    def scalar_text(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        scalar = value.isNotNull() & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & (kind != "VOID")
+        return F.when(scalar, F.try_variant_get(value, "$", "string"))
+
+    # The parsed value is bound once through a one-element transform: a
+    # filter on the result is pushed below its projection, and without the
+    # binding the payload would be parsed once per reference (about 2.5x
+    # slower on the log).
     value = F.try_variant_get(F.try_parse_json(payload), path, "variant")
-    kind = F.schema_of_variant(value)
-    scalar = value.isNotNull() & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & (kind != "VOID")
-    return F.when(scalar, F.try_variant_get(value, "$", "string"))
+    return F.transform(F.array(value), scalar_text)[0]
