@@ -62,3 +62,14 @@ def test_ranks_do_not_use_an_unpartitioned_window(spark, sf001):
     assert "row_number" not in plan
     ranks = sorted(r["rank"] for r in df.collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_prompt_payload_is_parsed_once_per_operator(spark, sf001):
+    # The NOT NULL filter on the prompt is pushed below its projection; each
+    # of the two must parse the payload once, not once per reference.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.prompt_events(spark, sf001).explain(mode="extended")
+    optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert 1 <= optimized.count("parseJson(") <= 2
