@@ -79,15 +79,26 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word in order, and the word offsets of each text."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, stems: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word in order, and the word offsets of each text.
+
+    With ``stems``, hashes have a second axis: the word, then its first so many
+    bytes for each entry of ``stems``.
+    """
     starts, ends, rows = word_bounds(data, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), rows
+        return np.zeros((0, 1 + len(stems)) if stems else 0, np.uint64), rows
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTERS[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts]), rows
+    before, scale = sums[starts], inverses[starts]
+    words = mix((sums[ends] - before) * scale)
+    if not stems:
+        return words, rows
+    cut = [mix((sums[np.minimum(ends, starts + n)] - before) * scale + np.uint64(n)) for n in stems]
+    return np.stack([words, *cut], axis=1), rows
 
 
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

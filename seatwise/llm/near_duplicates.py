@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.components import connected_components, saved
+from seatwise.llm.groups import key_groups
 from seatwise.llm.hashing import mix, shingle_sets
 
 RING = 1 << 20
@@ -110,38 +111,22 @@ def block_links(sets: list[np.ndarray], probes: np.ndarray, percent: int) -> lis
 def _confirm(width: int, percent: int):
     """Compare the documents of each (bucket, cell); rows arrive sorted by them."""
 
-    def links_of(held: list[pa.RecordBatch]) -> list[tuple[int, int]]:
-        block = pa.Table.from_batches(held).combine_chunks()
-        ids = block.column("doc_id").to_numpy()
-        if len(ids) < 2:
-            return []
-        sets = [found for part in block.column("text").chunks for found in shingle_sets(part, width)]
-        probes = block.column("probe").to_numpy(zero_copy_only=False)
-        return [(ids[i], ids[j]) for i, j in block_links(sets, probes, percent)]
-
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, current = [], None
-        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-        def out(found):
-            a, b = zip(*found, strict=True) if found else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
-
-        for batch in batches:
-            bucket, cell = batch.column("bucket").to_numpy(), batch.column("cell").to_numpy()
-            cuts = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(cell) != 0)) + 1
-            found = []
-            for i, j in zip([0, *cuts], [*cuts, len(bucket)], strict=True):
-                if i == j:
-                    continue
-                if held and current != (bucket[i], cell[i]):
-                    found += links_of(held)
-                    held = []
-                current = (bucket[i], cell[i])
-                held.append(batch.slice(i, j - i))
-            yield out(found)
-        if held:
-            yield out(links_of(held))
+        found: list[tuple[int, int]] = []
+
+        def out() -> pa.RecordBatch:
+            ends = np.array(found, np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+        for block in key_groups(batches, "bucket", "cell"):
+            if block.num_rows > 1:
+                ids, probes = block.column("doc_id").to_numpy(), block.column("probe").to_numpy()
+                sets = [found for part in block.column("text").chunks for found in shingle_sets(part, width)]
+                found += [(ids[i], ids[j]) for i, j in block_links(sets, probes, percent)]
+            if len(found) >= 10_000:
+                yield out()
+                found = []
+        yield out()
 
     return confirm
 
