@@ -14,6 +14,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: A table of ids and numbers with at most this many rows (some tens of MB) is sent to every executor.
+SENT_ROWS = 1_000_000
+
+
+def sent_if_small(saved_rows: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for a broadcast join if it is small.
+
+    Joined with it, long texts need no shuffle; beyond the bound the join is Spark's choice.
+    """
+    return F.broadcast(saved_rows) if saved_rows.count() <= SENT_ROWS else saved_rows
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.components import saved
+from seatwise.llm.components import saved, sent_if_small
 from seatwise.llm.hashing import text_blocks, word_hashes
 
 BITS = 12
@@ -179,8 +179,10 @@ def mixing_rates(
 
 def mixed_documents(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
     """``docs`` with each row repeated by its ``copies``; rows without a doc_id are taken once."""
-    copies = mixing_rates(docs.where("doc_id is not null"), labelled, **options) \
-        .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(copies, docs["doc_id"].cast("bigint") == F.col("_mixed_id"), "left")
+    # Most documents are taken once, so only the others are joined.
+    copies = saved(
+        mixing_rates(docs.where("doc_id is not null"), labelled, **options)
+        .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies")).where("_copies <> 1"))
+    joined = docs.join(sent_if_small(copies), docs["doc_id"].cast("bigint") == F.col("_mixed_id"), "left")
     times = F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1))))
     return joined.select(*[docs[name] for name in docs.columns], times.alias("_time")).drop("_time")

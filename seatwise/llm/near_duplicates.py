@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.components import connected_components, saved
+from seatwise.llm.components import connected_components, saved, sent_if_small
 from seatwise.llm.groups import key_groups
 from seatwise.llm.hashing import mix, shingle_sets
 
@@ -133,7 +133,7 @@ def _confirm(width: int, percent: int):
 
 def _links(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links within each (bucket, cell) of ``cells(doc_id, bucket, cell, probe)``."""
-    rows = texts.join(cells, "doc_id").select("bucket", "cell", "doc_id", "probe", "text")
+    rows = texts.join(sent_if_small(cells), "doc_id").select("bucket", "cell", "doc_id", "probe", "text")
     return (
         rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
         .mapInArrow(_confirm(width, percent), "a bigint, b bigint")
@@ -183,11 +183,12 @@ def near_duplicates(
         members.join(saved(buckets), "bucket")
         .select("doc_id", "bucket", "blocks", F.pmod(F.xxhash64("doc_id", "bucket"), "blocks").alias("cell"), "n_shingles")
     )
-    first = saved(_links(texts, placed.select("doc_id", "bucket", "cell", F.lit(True).alias("probe")), width, percent))
+    cells = placed.select("doc_id", "bucket", "cell", F.lit(True).alias("probe"))
+    first = saved(_links(texts, cells, width, percent))
     groups = saved(connected_components(first))
     split = placed.where("blocks > 1")
     if not split.isEmpty():
-        cells = _unsettled(split, groups, block_shingles)
+        cells = saved(_unsettled(split, groups, block_shingles))
         if not cells.isEmpty():
             groups = saved(connected_components(first.unionByName(_links(texts, cells, width, percent))))
     named = saved(
