@@ -89,7 +89,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["positive", "buckets"])
 
 
-def fit_toxicity(docs: DataFrame, positives: DataFrame, *, prior: float = 0.1, sample: int = 4000) -> WordModel:
+def fit_toxicity(docs: DataFrame, positives: DataFrame, *, prior: float = 0.1, sample: int = 1500) -> WordModel:
     """Fit on at most ``sample`` confirmed texts and three times as many unlabelled ones.
 
     ``positives`` holds the ``doc_id`` of confirmed toxic texts; ``docs`` are the texts
