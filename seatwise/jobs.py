@@ -160,7 +160,7 @@ def write_license_snapshot(spark, root):
 
 def store_logs_by_date(spark, root):
     t = _tables(spark, root)
-    return sinks.store_logs_by_date(t.logs, f"{run_folder(spark, 'logs-by-date')}/logs")
+    return sinks.store_logs_by_date(t.logs, f"{run_folder(spark, 'logs-by-date')}/logs", delivery="whole-log")
 
 
 # Filters
@@ -502,13 +502,18 @@ def daily_audit_backfill(spark, root):
     return R.daily_audit_backfill(_flat(t), _lookups(t), FIRST_DAY, LAST_DAY)
 
 
+def _log_files(root):
+    """The log as a stream source: a pattern, because a stream takes a single file only by pattern."""
+    return f"{root.rstrip('/')}/logs.parque[t]"
+
+
 def daily_audit_stream(spark, root):
     """The daily audit run as a stream over the log, each window emitted once it is final."""
     t = _tables(spark, root)
     folder = run_folder(spark, "audit-stream")
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/table", f"{folder}/reports")
     q = start_daily_audit_stream(
-        spark, root, _lookups(t), paths, FIRST_DAY, LAST_DAY, STREAM_LATENESS, file_glob="logs.parquet"
+        spark, _log_files(root), _lookups(t), paths, FIRST_DAY, LAST_DAY, STREAM_LATENESS
     )
     q.awaitTermination()
     return read_stream_audit(spark, paths)
@@ -518,7 +523,7 @@ def last_activity_stream(spark, root):
     """The latest-query table kept by the log stream, after the whole log is read."""
     t = _tables(spark, root)
     folder = run_folder(spark, "last-activity-stream")
-    q = start_last_activity_stream(spark, root, f"{folder}/table", f"{folder}/checkpoint", file_glob="logs.parquet")
+    q = start_last_activity_stream(spark, _log_files(root), f"{folder}/table", f"{folder}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/table")
 

@@ -108,7 +108,7 @@ def license_precedence(seats: DataFrame, keys: tuple[str, ...] = ()) -> DataFram
         *keys,
         "user_key",
         *[winner[f].alias(f) for f in fields],
-        (winner["license_assignment_state"] == ASSIGNED).alias("has_license"),
+        F.coalesce(winner["license_assignment_state"] == ASSIGNED, F.lit(False)).alias("has_license"),
     )
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from seatwise.functions.identity import folded_user, user_key
 from seatwise.functions.text import resource_id, sku_key, slug_display_name
 from seatwise.functions.time import time_distance_ms
-from seatwise.operators.sizing import bounded_broadcast
 from seatwise.session import shared_root
 
 
@@ -223,15 +222,13 @@ def resolve_license_type(
     An empty or NULL config is the default product.  A config with a record
     whose tier has a name takes that name.  Anything else is named from its
     last path segment: a known SKU or slug, else the segment title-cased.  The
-    three lookup tables are size-checked and broadcast.
+    three lookup tables are small, so Spark broadcasts them by their measured size.
     """
     tiers = tier_names.select(F.col("tier"), F.col("display_name").alias("_tier_name"))
-    named = bounded_broadcast(
-        license_configs.join(F.broadcast(tiers), license_configs["subscription_tier"] == tiers["tier"]).select(
+    named = license_configs.join(tiers, license_configs["subscription_tier"] == tiers["tier"]).select(
             F.col("name").alias("_cfg"), "_tier_name"
         )
-    )
-    skus = bounded_broadcast(sku_names.select(F.col("sku").alias("_sku"), F.col("display_name").alias("_sku_name")))
+    skus = sku_names.select(F.col("sku").alias("_sku"), F.col("display_name").alias("_sku_name"))
     cfg = F.col(config_col)
     rid = F.coalesce(resource_id(cfg), F.lit(""))
     out = (

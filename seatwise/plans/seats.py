@@ -19,7 +19,6 @@ from seatwise.operators import aggregates as A
 from seatwise.operators import filters as Fl
 from seatwise.operators.joins import join_license_status, resolve_license_type
 from seatwise.operators.ordering import with_rank
-from seatwise.operators.sizing import bounded_broadcast
 from seatwise.policy import DEFAULT_POLICY, Policy
 from seatwise.sources.licenses import readable_stores, source_error_rollup
 
@@ -54,7 +53,7 @@ def license_details(
     """One record per lower-cased user: the last listed seat's date and product name.
 
     The dedupe is a partial aggregate on the user key; the product name is
-    resolved after it, against size-checked broadcast lookups, so each user
+    resolved after it, against small lookups, so each user
     is resolved once.
     """
     last = A.last_license_per_user(seats, ("source_rank", "position", "create_time", "license_config"))
@@ -79,7 +78,7 @@ def resolve_config_names(
 def sku_display_names(licenses: DataFrame, sku_names: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Display name of every distinct config id, by SKU lookup or title-casing."""
     ids = licenses.select(F.coalesce(resource_id(F.col("license_config")), F.lit("")).alias("resource_id")).distinct()
-    skus = bounded_broadcast(sku_names.select(F.col("sku").alias("_sku"), F.col("display_name").alias("_name")))
+    skus = sku_names.select(F.col("sku").alias("_sku"), F.col("display_name").alias("_name"))
     rid = F.col("resource_id")
     return ids.join(skus, sku_key(rid) == F.col("_sku"), "left").select(
         "resource_id",

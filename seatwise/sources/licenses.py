@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise.functions.identity import strip_edges
-from seatwise.operators.sizing import bounded_broadcast
 from seatwise.policy import store_path
 
 ERROR_SEPARATOR = " | "
@@ -21,7 +20,7 @@ ERROR_SEPARATOR = " | "
 
 def readable_stores(subscriptions: DataFrame, source_errors: DataFrame) -> DataFrame:
     """Subscription stores that did not fail to list."""
-    return subscriptions.join(bounded_broadcast(source_errors.select("source_rank")), "source_rank", "left_anti")
+    return subscriptions.join(source_errors.select("source_rank"), "source_rank", "left_anti")
 
 
 def scan_licenses(licenses: DataFrame, subscriptions: DataFrame, source_errors: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def scan_licenses(licenses: DataFrame, subscriptions: DataFrame, source_errors:
     An unreadable store contributes no seats; its error stays available through
     ``source_errors`` and never fails the job.
     """
-    stores = bounded_broadcast(readable_stores(subscriptions, source_errors).select("source_rank"))
+    stores = readable_stores(subscriptions, source_errors).select("source_rank")
     return licenses.join(stores, "source_rank", "left_semi").select(*licenses.columns)
 
 
@@ -66,8 +65,13 @@ def subscription_parents(spark: SparkSession, setting: str | None) -> DataFrame:
 
 
 def subscription_parents_from(df: DataFrame, setting: F.Column) -> DataFrame:
-    """Column form of :func:`subscription_parents` over a one-row settings table."""
+    """Column form of :func:`subscription_parents` over a one-row settings table.
+
+    A setting that is missing or names no project fails the query.
+    """
     items = F.filter(F.transform(F.split(setting, ","), strip_edges), lambda s: s != "")
+    missing = F.raise_error(F.lit("the subscription setting names no project"))
+    items = F.when(F.size(F.coalesce(items, F.array())) > 0, items).otherwise(missing)
     return df.select(F.posexplode(items).alias("source_rank", "project_id")).select(
         F.col("source_rank").cast("int").alias("source_rank"),
         F.format_string(store_path("%s"), F.col("project_id")).alias("parent_resource"),
@@ -76,7 +80,7 @@ def subscription_parents_from(df: DataFrame, setting: F.Column) -> DataFrame:
 
 def scan_license_configs(license_configs: DataFrame, tier_names: DataFrame) -> DataFrame:
     """Licence configs with the display name of their tier; a miss is NULL, not an error."""
-    tiers = bounded_broadcast(tier_names.select(F.col("tier"), F.col("display_name").alias("tier_display_name")))
+    tiers = tier_names.select(F.col("tier"), F.col("display_name").alias("tier_display_name"))
     return license_configs.join(tiers, license_configs["subscription_tier"] == tiers["tier"], "left").select(
         "name", "subscription_tier", "tier_display_name"
     )

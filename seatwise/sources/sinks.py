@@ -56,11 +56,12 @@ def read_audit_csv(spark, uri: str) -> DataFrame:
     return spark.read.schema(schemas.USAGE_AUDIT).options(**READ_OPTIONS).csv(uri)
 
 
-def write_audit_csv(rows: DataFrame, root: str, as_of, single_file: bool = True) -> CsvExport:
+def write_audit_csv(rows: DataFrame, root: str, as_of, single_file: bool = False) -> CsvExport:
     """Write the audit at ``<root>/YYYY/MM/DD/HH-MM/usage_audit.csv``.
 
-    The path is a Spark CSV folder; ``single_file`` coalesces to one part
-    file, which suits a daily report.  An empty audit still gets its header.
+    The path is a Spark CSV folder whose part files are written in parallel, each
+    with the header; ``single_file`` writes one part in one task, for a report known
+    to be small.  An empty audit still gets its header.
     """
     uri = report_path(root, as_of)
     export_audit_csv(rows, uri, single_file)
@@ -68,7 +69,7 @@ def write_audit_csv(rows: DataFrame, root: str, as_of, single_file: bool = True)
     return CsvExport(uri, back.count(), back)
 
 
-def export_audit_csv(rows: DataFrame, uri: str, single_file: bool = True, replace: bool = False) -> None:
+def export_audit_csv(rows: DataFrame, uri: str, single_file: bool = False, replace: bool = False) -> None:
     """Write audit rows as CSV at ``uri`` without reading them back.
 
     An existing report at ``uri`` is an error unless ``replace`` is set, which
@@ -81,7 +82,7 @@ def export_audit_csv(rows: DataFrame, uri: str, single_file: bool = True, replac
     frame.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(uri)
 
 
-def _read_if_present(spark, path: str) -> DataFrame | None:
+def read_if_present(spark, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -100,7 +101,7 @@ def append_audit_trail(events: DataFrame, trail_path: str) -> DataFrame:
     """
     spark = events.sparkSession
     new = events.withColumn("event_date", utc_date(F.col("timestamp")))
-    existing = _read_if_present(spark, trail_path)
+    existing = read_if_present(spark, trail_path)
     if existing is not None:
         runs = new.select("run_id").distinct()
         seen = existing.join(runs, "run_id", "left_semi").select(*TRAIL_KEY).distinct()
@@ -116,22 +117,23 @@ def write_license_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
     return snapshot.sparkSession.read.schema(schemas.LICENSES).parquet(path)
 
 
-def store_logs_by_date(logs: DataFrame, path: str) -> DataFrame:
-    """Land the raw log partitioned by UTC event date, rewriting only the dates present.
+def store_logs_by_date(logs: DataFrame, path: str, delivery: str) -> DataFrame:
+    """Land one delivery of the raw log, partitioned by UTC event date and then by delivery.
 
-    Dynamic partition overwrite replaces each date folder the input holds, so
-    a rerun over the same input leaves one copy.  Later scans that filter on
+    A delivery often holds late entries of days that earlier ones have landed.  It
+    replaces only what a run under the same ``delivery`` name wrote for its dates, so
+    a rerun leaves one copy and other deliveries stay.  Later scans that filter on
     ``log_date`` read only the matching folders.  There is no shuffle: the log
     arrives roughly in time order, so each task sorts its rows by date and
     writes a file for each of the few dates it holds.
     """
-    out = logs.withColumn("log_date", utc_date(F.col("timestamp")))
+    out = logs.withColumn("log_date", utc_date(F.col("timestamp"))).withColumn("delivery", F.lit(delivery))
     (
         out.sortWithinPartitions("log_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_date")
+        .partitionBy("log_date", "delivery")
         .parquet(path)
     )
-    schema = T.StructType([*schemas.LOGS.fields, T.StructField("log_date", T.DateType())])
-    return logs.sparkSession.read.schema(schema).parquet(path)
+    fields = [*schemas.LOGS.fields, T.StructField("log_date", T.DateType()), T.StructField("delivery", T.StringType())]
+    return logs.sparkSession.read.schema(T.StructType(fields)).parquet(path).drop("delivery")

@@ -7,7 +7,7 @@ prec AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT lower(user_principal) AS user_key, parent_resource, source_rank, position,
                license_assignment_state, create_time, last_login_time,
-               license_assignment_state = 'ASSIGNED' AS has_license,
+               coalesce(license_assignment_state = 'ASSIGNED', false) AS has_license,
                row_number() OVER (PARTITION BY lower(user_principal)
                    ORDER BY CASE WHEN license_assignment_state = 'ASSIGNED' THEN 0 ELSE 1 END,
                             CASE WHEN license_assignment_state = 'ASSIGNED' THEN source_rank END ASC,

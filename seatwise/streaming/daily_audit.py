@@ -28,7 +28,7 @@ from seatwise.plans.reports import LicenceLookups, enrich_activity
 from seatwise.policy import DEFAULT_POLICY, Policy
 from seatwise.schemas import AUDIT_COLUMNS
 from seatwise.functions.time import report_path
-from seatwise.sources.sinks import export_audit_csv
+from seatwise.sources.sinks import export_audit_csv, read_if_present
 from seatwise.sources.tables import scan_logs
 
 
@@ -126,22 +126,12 @@ def audit_closed_batch(
     batch.unpersist()
 
 
-def log_stream(spark: SparkSession, logs_dir: str, file_glob: str | None, max_files: int | None) -> DataFrame:
-    """The log folder as a stream with the declared schema."""
+def log_stream(spark: SparkSession, logs: str, max_files: int | None) -> DataFrame:
+    """The log files at ``logs`` (a folder or a pattern) as a stream with the declared schema."""
     reader = spark.readStream.schema(schemas.LOGS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(logs_dir)
-
-
-def log_batch(spark: SparkSession, logs_dir: str, file_glob: str | None) -> DataFrame:
-    """The same files read as a table, for the per-batch prompt match."""
-    reader = spark.read.schema(schemas.LOGS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(logs_dir)
+    return reader.parquet(logs)
 
 
 def start_daily_audit_stream(
@@ -155,15 +145,13 @@ def start_daily_audit_stream(
     policy: Policy = DEFAULT_POLICY,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
-    """Start the incremental audit over the log files in the folder ``logs_dir``.
+    """Start the incremental audit over the log files at ``logs_dir`` (a folder or a pattern).
 
-    ``file_glob`` narrows the folder to matching file names; files are
-    taken in arrival order, ``max_files_per_trigger`` at a time.
+    Files are taken in arrival order, ``max_files_per_trigger`` at a time.
     """
-    stream = log_stream(spark, logs_dir, file_glob, max_files_per_trigger)
-    flat_logs = scan_logs(log_batch(spark, logs_dir, file_glob))
+    stream = log_stream(spark, logs_dir, max_files_per_trigger)
+    flat_logs = scan_logs(spark.read.schema(schemas.LOGS).parquet(logs_dir))
     closed = closed_windows(stream, first_day, last_day, lateness, policy)
     writer = (
         closed.writeStream.outputMode("append")
@@ -176,6 +164,9 @@ def start_daily_audit_stream(
 
 
 def read_stream_audit(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The audit rows emitted so far, with the window columns first."""
-    t = spark.read.parquet(paths.table)
-    return t.select("window_start", "window_end", *AUDIT_COLUMNS)
+    """The audit rows emitted so far, with the window columns first; no rows before a window has closed."""
+    stored = read_if_present(spark, paths.table)
+    if stored is None:
+        columns = ["window_start timestamp", "window_end timestamp", *(f"{name} string" for name in AUDIT_COLUMNS)]
+        return spark.createDataFrame([], ", ".join(columns))
+    return stored.select("window_start", "window_end", *AUDIT_COLUMNS)

@@ -38,10 +38,9 @@ def start_last_activity_stream(
     policy: Policy = DEFAULT_POLICY,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Keep ``table_path`` equal to the latest-query table of the log read so far."""
-    current = latest_queries(log_stream(spark, logs_dir, file_glob, max_files_per_trigger), policy)
+    current = latest_queries(log_stream(spark, logs_dir, max_files_per_trigger), policy)
 
     def publish(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatwise import schemas
 from seatwise.plans import governance as G
 from seatwise.sources import sinks
-from seatwise.sources.tables import read_table
+from seatwise.sources.tables import Tables, read_table
 
 UTC = dt.timezone.utc
 AS_OF = "2026-12-31T21:00:00Z"
@@ -76,10 +76,10 @@ def test_snapshot_goes_to_a_new_folder(spark, scratch):
 def test_logs_by_date_rerun_leaves_one_copy(spark, scratch, odd):
     logs = read_table(spark, f"{odd}/logs.parquet", "logs")
     path = f"{scratch}/logs"
-    first = sinks.store_logs_by_date(logs, path)
+    first = sinks.store_logs_by_date(logs, path, "day-1")
     n = logs.count()
     assert first.count() == n
-    again = sinks.store_logs_by_date(logs, path)
+    again = sinks.store_logs_by_date(logs, path, "day-1")
     assert again.count() == n
     nulls = logs.where(F.col("timestamp").isNull()).count()
     assert again.where(F.col("log_date").isNull()).count() == nulls
@@ -111,7 +111,7 @@ def test_date_partitioned_log_prunes_folders_and_gives_same_audit(spark, scratch
     from seatwise.sources.tables import Tables, scan_logs
 
     t = Tables(spark, sf001)
-    landed = sinks.store_logs_by_date(t.logs, f"{scratch}/logs")
+    landed = sinks.store_logs_by_date(t.logs, f"{scratch}/logs", "day-1")
     lookups = LicenceLookups(scan_licenses(t.licenses, t.subscriptions, t.source_errors), t.license_configs, t.tier_names, t.sku_names)
     stored = read_table(spark, f"{scratch}/logs", "logs")
     assert "log_date" in stored.columns and landed.count() == t.logs.count()
@@ -122,3 +122,13 @@ def test_date_partitioned_log_prunes_folders_and_gives_same_audit(spark, scratch
     with contextlib.redirect_stdout(out):
         got.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(log_date" in out.getvalue()
+
+
+def test_late_entries_join_the_days_already_landed(spark, odd, scratch):
+    logs = Tables(spark, odd).logs.where("timestamp is not null").dropDuplicates(["insert_id"])
+    late = F.pmod(F.xxhash64("insert_id"), F.lit(5)) == 0
+    sinks.store_logs_by_date(logs.where(~late), f"{scratch}/logs", "day-1")
+    for _ in range(2):
+        landed = sinks.store_logs_by_date(logs.where(late), f"{scratch}/logs", "day-2")
+        assert landed.count() == landed.select("insert_id").distinct().count() == logs.count()
+        assert landed.columns == [*logs.columns, "log_date"]

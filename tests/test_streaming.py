@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seatwise import schemas
+from seatwise import jobs, schemas
 from seatwise.plans.reports import LicenceLookups, daily_audit_backfill
 from seatwise.sources.licenses import scan_licenses
 from seatwise.sources.tables import Tables, scan_logs
@@ -81,3 +81,17 @@ def test_last_activity_stream_matches_batch_across_restart(spark, scratch, odd):
         F.max("timestamp").alias("last_ts"), F.countDistinct("insert_id").alias("query_calls")
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_streams_read_a_log_of_many_files(spark, odd, scratch):
+    """The same log as one file and as a folder of parts gives the same rows."""
+    for name in ("licenses", "subscriptions", "source_errors", "license_configs", "tier_names", "sku_names"):
+        os.symlink(f"{odd}/{name}.parquet", f"{scratch}/{name}.parquet")
+    Tables(spark, odd).logs.repartition(3).write.parquet(f"{scratch}/logs.parquet")
+    for job in (jobs.daily_audit_stream, jobs.last_activity_stream):
+        assert sorted(map(tuple, job(spark, scratch).collect())) == sorted(map(tuple, job(spark, odd).collect()))
+
+
+def test_no_closed_window_gives_an_empty_audit(spark, scratch):
+    found = read_stream_audit(spark, StreamPaths(f"{scratch}/c", f"{scratch}/t", f"{scratch}/r"))
+    assert found.count() == 0 and found.columns[:2] == ["window_start", "window_end"]
