@@ -28,6 +28,7 @@ from seatwise.plans import activity as P
 from seatwise.plans import governance as G
 from seatwise.plans import reports as R
 from seatwise.plans import seats as S
+from seatwise.plans import trends as T
 from seatwise.policy import DEFAULT_POLICY
 from seatwise.session import run_folder, use_utc
 from seatwise.sources import licenses as L
@@ -605,3 +606,27 @@ REPORT_ROOT = "reports"
 def report_path(spark, root):
     """Dated CSV report path of every daily window with human queries, under ``reports``."""
     return P.report_paths(_flat(_tables(spark, root)), REPORT_ROOT, FIRST_DAY, LAST_DAY)
+
+
+# Longer spans
+
+
+def usage_vs_seats(spark, root):
+    """Purchased seats and use per day beside the assigned and dormant seats of that night."""
+    t = _tables(spark, root)
+    return T.usage_vs_seats(t.usage_export, t.seat_snapshots, INACTIVITY_DAYS)
+
+
+def seat_history(spark, root):
+    """Who held a seat, in which state and from when to when."""
+    return T.seat_history(_tables(spark, root).seat_snapshots)
+
+
+def threshold_backtest(spark, root):
+    """What inactivity thresholds from 15 to 90 days would have flagged, and who came back."""
+    return T.threshold_backtest(_flat(_tables(spark, root)), AS_OF)
+
+
+def user_retention(spark, root):
+    """How many users of each first week were active in each week after."""
+    return T.user_retention(_flat(_tables(spark, root)))

@@ -44,6 +44,14 @@ LICENSES = _struct(
     ("license_config", S),
 )
 
+SEAT_SNAPSHOTS = _struct(
+    ("snapshot_date", DT),
+    ("parent_resource", S),
+    ("user_principal", S),
+    ("license_assignment_state", S),
+    ("last_login_time", TS),
+)
+
 USAGE_EXPORT = _struct(
     ("date", S),
     ("engine_id", S),
@@ -74,6 +82,7 @@ SKU_NAMES = _struct(("sku", S), ("display_name", S))
 TABLES = {
     "logs": LOGS,
     "licenses": LICENSES,
+    "seat_snapshots": SEAT_SNAPSHOTS,
     "usage_export": USAGE_EXPORT,
     "failures": FAILURES,
     "user_requests": USER_REQUESTS,

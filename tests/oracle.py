@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "logs", "licenses", "usage_export", "failures", "user_requests",
-    "subscriptions", "source_errors", "license_configs", "tier_names", "sku_names",
+    "subscriptions", "source_errors", "license_configs", "tier_names", "sku_names", "seat_snapshots",
 )
 
 
