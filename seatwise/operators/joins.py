@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from seatwise.functions.identity import folded_user, user_key
 from seatwise.functions.text import resource_id, sku_key, slug_display_name
 from seatwise.functions.time import time_distance_ms
-from seatwise.session import shared_root
 
 
 def _bucket(ts: Column, width_ms: int) -> Column:
@@ -102,15 +101,11 @@ def nearest_prompt(
     """
     tol_us = tolerance_ms * 1000
     t = F.unix_micros(F.col("prompt_ts"))
-    # The instants feed four summaries and the second lookup; they are
-    # written once to the shared checkpoint folder so the prompt scan and its
-    # JSON parsing run once, and a lost executor cannot make them disagree.
-    shared_root(prompts.sparkSession)
+    # The summaries need only the instants, so the text is shuffled once, for the second lookup.
     instants = (
         prompts.where(F.col("prompt_ts").isNotNull())
         .groupBy(*keys, t.alias("_t"))
         .agg(F.min("prompt").alias("_text"))
-        .checkpoint(eager=True)
     )
     # Summaries: earliest and latest instant per millisecond, second and
     # ten-second block.  Level n is looked up by the unit of level n + 1, so a
