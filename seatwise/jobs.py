@@ -539,9 +539,9 @@ def license_reconciliation(spark, root):
 def unlicensed_active_users(spark, root):
     t = _tables(spark, root)
     since, until = _audit_window()
-    active = P.last_activity_with_prompt(_flat(t), since, until)
+    active = P.window_users(_flat(t), since, until)
     keys = _seats(t).select(F.lower("user_principal").alias("user_email"))
-    return active.join(keys, "user_email", "left_anti").select("user_email", "last_used_date")
+    return active.join(keys, "user_email", "left_anti").select("user_email", mdy(F.col("last_ts")).alias("last_used_date"))
 
 
 def service_account_seats(spark, root):
