@@ -165,11 +165,12 @@ def near_duplicates(
     sketches = saved(texts.mapInArrow(
         _sketches(width, bands, rows),
         "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>",
-    ))
+    ).withColumn("row", F.monotonically_increasing_id()))
     same = ["set_a", "set_b"]
-    sets = saved(sketches.groupBy(*same).agg(F.min("doc_id").alias("node")))
+    # One row stands for each set; a repeated row would cancel out of the checksums that tell buckets apart.
+    sets = saved(sketches.groupBy(*same).agg(F.min("doc_id").alias("node"), F.min_by("row", "doc_id").alias("row")))
     members = (
-        sketches.join(sets.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same])
+        sketches.join(sets.select("row"), "row")
         .select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     )
     buckets = (
