@@ -13,6 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.hard_negatives import hard_negatives
+from seatwise.llm.license_notices import license_notices
 from seatwise.llm.mixing import mixing_rates
 from seatwise.llm.near_duplicates import near_duplicates
 from seatwise.llm.nearest_vectors import nearest_vectors
@@ -22,7 +24,9 @@ from seatwise.llm.repeated_lines import repeated_lines
 from seatwise.llm.similar_vectors import similar_vectors
 from seatwise.llm.token_counts import token_counts
 from seatwise.llm.toxicity import WordModel, fit_toxicity, toxicity_scores
+from seatwise.llm.vectors import complete
 from seatwise.llm.web_archives import read_archives, write_archives
+from seatwise.llm.whitening import whiten
 from seatwise.session import run_folder
 
 #: A text is called toxic from this score on; missing one costs more than a false alarm.
@@ -111,3 +115,52 @@ def nearest_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, data_root, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
+    """All embeddings, in steps of 1/1024, on their eight widest axes with variance one on each.
+
+    ``deviation`` is the squared distance from the mean times the squared number of
+    vectors, in whole numbers; null where it is beyond 64 bits.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    found = whiten(_table(spark, data_root, "embeddings").where(complete(F.col("embedding"))).select(
+        "vec_id", steps.alias("embedding")))
+    count, sums = F.lit(found.count).cast("bigint"), F.array(*[F.lit(s).cast("bigint") for s in found.sums])
+    apart = F.zip_with("embedding", sums, lambda x, s: count * x - s)
+    explained = F.array(*[F.lit(float(v)) for v in found.variances / (found.total_variance or 1)])
+    return found.rows.select(
+        "vec_id", "whitened",
+        F.aggregate(apart, F.lit(0).cast("bigint"), lambda a, d: F.try_add(a, F.try_multiply(d, d))).alias("deviation"),
+    ).select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), count.alias("n"), "deviation", "whitened",
+        F.get(explained, "k").alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+def hard_negative_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, in steps of 1/256; each seventh row is mislabelled on purpose."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, data_root, "embeddings").where(complete(F.col("embedding"))).select(
+        "vec_id", label.alias("label"), F.transform("embedding", lambda c: F.floor(c.cast("double") * 256)).alias("embedding"))
+    found = hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+    return found.withColumns({name: F.col(name).cast("bigint") for name in ("positive_score", "negative_score")})
+
+
+#: Notices whose exact places are counted.
+COUNTED_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+
+def document_licenses(spark: SparkSession, data_root: str) -> DataFrame:
+    """Licenses named in each document; the places of the four commonest notices are counted."""
+
+    def labels(matches: Column | str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    counted = F.filter("matches", lambda m: (m["edits"] == 0) & m["notice"].isin(*COUNTED_NOTICES))
+    likeness = F.transform("matches", lambda m: 1 - m["edits"] / F.length(m["notice"]))
+    words = F.transform("counted", lambda m: m["first_word"])
+    return license_notices(_table(spark, data_root, "documents")).withColumn("counted", counted).select(
+        "doc_id", "n_words", F.size("counted").cast("bigint").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        labels("counted").alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"))

@@ -8,10 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def usable(vector: Column) -> Column:
-    """True for a vector with a direction: not null or empty, all components finite, not all zero."""
+def complete(vector: Column) -> Column:
+    """True for a vector that is not null or empty and whose components are all finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return vector.isNotNull() & F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
+
+
+def usable(vector: Column) -> Column:
+    """True for a vector with a direction: complete, and not all zero."""
+    return complete(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
