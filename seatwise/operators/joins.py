@@ -12,7 +12,7 @@ pairs; see its docstring.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.identity import folded_user, user_key
@@ -62,13 +62,8 @@ def time_band_join(
     )
 
 
-# Width of the coarsest prompt summary, in microseconds.
-BLOCK_US = 10_000_000
-
-
-def _idiv(c: Column, n: int) -> Column:
-    """Floor division of a non-negative microsecond count (exact below 2**53)."""
-    return F.floor(c / F.lit(n)).cast("long")
+# The time line is cut into blocks of this many tolerances.
+BLOCK_TOLERANCES = 10
 
 
 def nearest_prompt(
@@ -78,129 +73,61 @@ def nearest_prompt(
 
     Distance is whole milliseconds, truncated; ties go to the earlier prompt,
     then the smaller text.  The result equals taking the minimum over the
-    band join, but no user is ever paired with all prompts of a busy
-    interval:
-
-    * Prompts are reduced to one row per instant (smallest text), then
-      summarised per millisecond and per second (earliest and latest instant).
-    * Prompts are summarised per millisecond, second and ten-second block.
-      Each user looks up the latest prompt at or before, and the earliest at
-      or after, its last query: among the instants of its own millisecond,
-      the millisecond summaries of its own second, the second summaries of
-      its own block and the summaries of the blocks within the tolerance.
-      A lookup key holds at most 1000 rows (distinct microseconds of a
-      millisecond, milliseconds of a second), so a user's work is bounded
-      whatever the prompt density.
-    * Prompts before the query at the same truncated distance all lie in one
-      millisecond-wide interval; the earliest of them wins, found by a second
-      bounded lookup into at most two milliseconds of instants.
-
-    Both lookups are left joins whose right side per key is bounded, so a
-    hot key can only be hot on the user side, which AQE's skew handling can
-    split.
+    band join, but no pairs are built.  Queries and prompts are laid on one time
+    line, each read once.  Going forward along it, every row takes over the latest
+    prompt seen so far; going backward, the earliest still to come.
+
+    The line is cut into blocks that are sorted in parallel.  A prompt within the
+    tolerance of a border also stands in the block beyond it, so no query misses a
+    neighbour.  Truncation can put prompts up to 999 microseconds apart at one
+    distance; the latest prompt therefore brings those just before it along.
     """
-    tol_us = tolerance_ms * 1000
-    t = F.unix_micros(F.col("prompt_ts"))
-    # The summaries need only the instants, so the text is shuffled once, for the second lookup.
-    instants = (
-        prompts.where(F.col("prompt_ts").isNotNull())
-        .groupBy(*keys, t.alias("_t"))
-        .agg(F.min("prompt").alias("_text"))
-    )
-    # Summaries: earliest and latest instant per millisecond, second and
-    # ten-second block.  Level n is looked up by the unit of level n + 1, so a
-    # key holds at most 1000 (levels 0 and 1) or 10 (level 2) rows.
-    units = (1_000, 1_000_000, BLOCK_US)
-    per_ms = instants.groupBy(*keys, _idiv(F.col("_t"), units[0]).alias("_u")).agg(
-        F.min("_t").alias("_lo"), F.max("_t").alias("_hi")
-    )
-    per_sec = per_ms.groupBy(*keys, _idiv(F.col("_lo"), units[1]).alias("_u")).agg(
-        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
-    )
-    per_blk = per_sec.groupBy(*keys, _idiv(F.col("_lo"), units[2]).alias("_u")).agg(
-        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
-    )
+    tolerance = tolerance_ms * 1000
 
-    def level(df: DataFrame, lvl: int, unit: Column, key: Column) -> DataFrame:
-        return df.select(*keys, F.lit(lvl).alias("_lvl"), key.alias("_key"), "_lo", "_hi", unit.alias("_sub"))
+    def block(t: Column) -> Column:
+        return F.floor(t / F.lit(BLOCK_TOLERANCES * tolerance)).cast("long")  # exact below 2**53
 
-    table = (
-        level(instants.withColumns({"_lo": F.col("_t"), "_hi": F.col("_t")}), 0, F.col("_t"), _idiv(F.col("_t"), units[0]))
-        .unionByName(level(per_ms, 1, F.col("_u"), _idiv(F.col("_lo"), units[1])))
-        .unionByName(level(per_sec, 2, F.col("_u"), _idiv(F.col("_lo"), units[2])))
-        .unionByName(level(per_blk, 3, F.col("_u"), F.col("_u")))
+    t = F.unix_micros(F.col("prompt_ts"))
+    listed = prompts.where(F.col("prompt_ts").isNotNull()).select(
+        *keys,
+        F.explode(F.array_distinct(F.array(block(t - tolerance), block(t + tolerance)))).alias("_block"),
+        t.alias("_t"),
+        F.struct(t.alias("t"), F.col("prompt").alias("text")).alias("_prompt"),
     )
-
-    reach = -(-tol_us // BLOCK_US)
     last = F.unix_micros(F.col("last_ts"))
-    u = users.select(*keys, "user_email", "last_ts", last.alias("_L"))
-    L = F.col("_L")
-    l_ms, l_sec, l_blk = (_idiv(L, n) for n in units)
-    probe_keys = F.concat(
-        F.array(
-            F.struct(F.lit(0).alias("lvl"), l_ms.alias("key")),
-            F.struct(F.lit(1).alias("lvl"), l_sec.alias("key")),
-            F.struct(F.lit(2).alias("lvl"), l_blk.alias("key")),
-        ),
-        F.transform(F.sequence(F.lit(-reach), F.lit(reach)), lambda k: F.struct(F.lit(3).alias("lvl"), (l_blk + k).alias("key"))),
-    )
-    probes = u.select("*", F.explode_outer(probe_keys).alias("_p")).select(
-        *keys, "user_email", "last_ts", "_L", F.col("_p.lvl").alias("_lvl"), F.col("_p.key").alias("_key")
-    )
-    on = [probes[k] == table[k] for k in (*keys, "_lvl", "_key")]
-    hit = probes.join(table, on, "left").select(
-        *[probes[k] for k in keys], "user_email", "last_ts", "_L", probes["_lvl"], "_lo", "_hi", "_sub"
-    )
-    lvl, sub = F.col("_lvl"), F.col("_sub")
-    # The probe's own unit at each level: the instant, millisecond, second, block.
-    own = F.when(lvl == 0, L).when(lvl == 1, l_ms).when(lvl == 2, l_sec).otherwise(l_blk)
-    before = F.when((sub < own) | ((lvl == 0) & (sub == own)), F.col("_hi"))
-    after = F.when((sub > own) | ((lvl == 0) & (sub == own)), F.col("_lo"))
-    sides = hit.groupBy(*keys, "user_email", "last_ts", "_L").agg(
-        F.max(before).alias("_pb"), F.min(after).alias("_pa")
+    asking = users.select(
+        *keys, block(last).alias("_block"), last.alias("_t"), "user_email", "last_ts", F.lit(True).alias("_asks")
     )
+    line = listed.unionByName(asking, allowMissingColumns=True)
 
-    # Second lookup: the earliest instant in the before side's distance class
-    # and the text at the after side's instant.
-    d_b = _idiv(L - F.col("_pb"), 1000)
-    d_a = _idiv(F.col("_pa") - L, 1000)
-    cls_hi = L - d_b * 1000
-    cls_lo = cls_hi - 999
-    sides = sides.select("*", d_b.alias("_db"), d_a.alias("_da"), cls_lo.alias("_clo"), cls_hi.alias("_chi"))
-    want = F.array_distinct(
-        F.filter(
-            F.array(
-                F.struct(F.lit("b").alias("side"), _idiv(F.col("_clo"), 1000).alias("ms")),
-                F.struct(F.lit("b").alias("side"), _idiv(F.col("_chi"), 1000).alias("ms")),
-                F.struct(F.lit("a").alias("side"), _idiv(F.col("_pa"), 1000).alias("ms")),
-            ),
-            lambda s: s["ms"].isNotNull(),
-        )
+    side_by_side = Window.partitionBy(*keys, "_block")
+    forward, backward = side_by_side.orderBy("_t"), side_by_side.orderBy(F.desc("_t"))
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    is_prompt = F.col("_prompt").isNotNull()
+    placed = (
+        line.withColumn("_run", F.collect_list("_prompt").over(forward.rangeBetween(-999, 0)))
+        .withColumn("_before", F.last(F.when(is_prompt, F.col("_run")), True).over(forward.rangeBetween(*so_far)))
+        .withColumn("_first", F.when(is_prompt, F.array_min(F.filter("_run", lambda p: p["t"] == F.col("_t")))))
+        .withColumn("_after", F.last("_first", True).over(backward.rangeBetween(*so_far)))
+        .where("_asks")
     )
-    second = sides.select("*", F.explode_outer(want).alias("_w")).select(
-        "*", F.col("_w.side").alias("_side"), F.col("_w.ms").alias("_wms")
-    )
-    inst = instants.select(*keys, _idiv(F.col("_t"), 1000).alias("_ims"), "_t", "_text")
-    on2 = [second[k] == inst[k] for k in keys] + [second["_wms"] == inst["_ims"]]
-    found = second.join(inst, on2, "left").select(
-        *[second[k] for k in keys], "user_email", "last_ts", "_db", "_da", "_pa", "_clo", "_chi", "_side", "_t", "_text"
-    )
-    tt = F.col("_t")
-    b_pick = F.when((F.col("_side") == "b") & (tt >= F.col("_clo")) & (tt <= F.col("_chi")), F.struct(tt.alias("t"), F.col("_text").alias("text")))
-    a_pick = F.when((F.col("_side") == "a") & (tt == F.col("_pa")), F.struct(tt.alias("t"), F.col("_text").alias("text")))
-    best = found.groupBy(*keys, "user_email", "last_ts", "_db", "_da").agg(
-        F.min(b_pick).alias("_b"), F.min(a_pick).alias("_a")
+
+    def candidate(distance: Column, prompt: Column) -> Column:
+        return F.when(distance < tolerance_ms, F.struct(distance.alias("d"), prompt["t"].alias("t"), prompt["text"].alias("text")))
+
+    at = F.col("_t")
+    gap = F.floor((at - F.array_max("_before")["t"]) / 1000).cast("long")
+    earliest = F.array_min(F.filter("_before", lambda p: p["t"] >= at - gap * 1000 - 999))
+    pick = F.least(
+        candidate(gap, earliest), candidate(F.floor((F.col("_after.t") - at) / 1000).cast("long"), F.col("_after"))
     )
-    cand_b = F.when((F.col("_db") < tolerance_ms) & F.col("_b").isNotNull(), F.struct(F.col("_db").alias("d"), F.col("_b.t").alias("t"), F.col("_b.text").alias("text")))
-    cand_a = F.when((F.col("_da") < tolerance_ms) & F.col("_a").isNotNull(), F.struct(F.col("_da").alias("d"), F.col("_a.t").alias("t"), F.col("_a.text").alias("text")))
-    pick = F.least(cand_b, cand_a)
-    return best.select(
+    return placed.withColumn("_pick", pick).select(
         *keys,
         "user_email",
         "last_ts",
-        F.timestamp_micros(pick["t"]).alias("prompt_ts"),
-        pick["text"].alias("prompt"),
-        pick["d"].cast("long").alias("distance_ms"),
+        F.timestamp_micros("_pick.t").alias("prompt_ts"),
+        F.col("_pick.text").alias("prompt"),
+        F.col("_pick.d").alias("distance_ms"),
     )
 
 
