@@ -46,12 +46,21 @@ def prompt_text(payload: Column, path: str = PROMPT_PATH) -> Column:
 
     Strings give their decoded text, numbers and booleans their literal; JSON
     null, objects, arrays, missing paths and invalid JSON give NULL.
+
+    A parsed number has lost its spelling (``1.50``, ``1e5``).  Payloads with one
+    are parsed again with the numbers under the path's last name put in quotes.
+    Inside a string every quote is escaped, so only real members match.
     """
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    member = rf'("{path.rpartition(".")[2]}"\s*:\s*)({number})(?=[\s,}}])'
 
     def scalar_text(value: Column) -> Column:
         kind = F.schema_of_variant(value)
         scalar = value.isNotNull() & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & (kind != "VOID")
-        return F.when(scalar, F.try_variant_get(value, "$", "string"))
+        quoted = F.try_parse_json(F.regexp_replace(payload, member, '$1"$2"'))
+        return F.when(scalar & ~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(quoted, path, "string")).when(
+            scalar, F.try_variant_get(value, "$", "string")
+        )
 
     # The parsed value is bound once through a one-element transform: a
     # filter on the result is pushed below its projection, and without the

@@ -27,6 +27,7 @@ from seatwise.operators import joins as J
 from seatwise.plans import activity as P
 from seatwise.plans import governance as G
 from seatwise.plans import reports as R
+from seatwise.plans import runs
 from seatwise.plans import seats as S
 from seatwise.plans import trends as T
 from seatwise.policy import DEFAULT_POLICY
@@ -62,6 +63,10 @@ def _seats(t: Tables) -> DataFrame:
     return L.scan_licenses(t.licenses, t.subscriptions, t.source_errors)
 
 
+def _listing(t: Tables) -> L.SeatListing:
+    return L.list_seats(t.licenses, t.subscriptions, t.source_errors)
+
+
 def _lookups(t: Tables) -> R.LicenceLookups:
     return R.LicenceLookups(_seats(t), t.license_configs, t.tier_names, t.sku_names)
 
@@ -91,8 +96,10 @@ def scan_usage_export(spark, root):
 
 
 def scan_licenses(spark, root):
-    """Seats of every readable store; unreadable stores go to ``source_errors``."""
-    return _seats(_tables(spark, root))
+    """Seats of every readable store; the errors of the others are written to a table of their own."""
+    listing = _listing(_tables(spark, root))
+    listing.errors.write.parquet(f"{run_folder(spark, 'seat-listing')}/source-errors")
+    return listing.seats
 
 
 def scan_license_configs(spark, root):
@@ -101,13 +108,8 @@ def scan_license_configs(spark, root):
 
 
 def union_subscriptions(spark, root):
-    """Each readable store listed on its own (a pushed-down scan), then concatenated."""
-    t = _tables(spark, root)
-    stores = [r["source_rank"] for r in L.readable_stores(t.subscriptions, t.source_errors).orderBy("source_rank").collect()]
-    listings = [t.licenses.where(F.col("source_rank") == rank) for rank in stores]
-    if not listings:
-        return t.licenses.limit(0)
-    return L.union_subscriptions(listings)
+    """The seats of all readable stores in one table, from one scan however many stores there are."""
+    return _seats(_tables(spark, root))
 
 
 def source_error_rollup(spark, root):
@@ -126,23 +128,23 @@ def daily_usage_audit(spark, root):
     return R.run_daily_usage_audit(_flat(t), _lookups(t), run_folder(spark, "daily-audit"), AUDIT_AS_OF, AUDIT_HOURS).rows
 
 
-def _outcomes_and_events(t: Tables, dry_run: bool = False):
+def _events_and_summary(t: Tables, dry_run: bool = False) -> tuple[DataFrame, DataFrame]:
+    """One event for each revocation request, and the summary that counts them."""
     outcomes = G.revoke_licenses(t.user_requests, _seats(t), t.source_errors, t.failures, dry_run)
     events = G.revocation_events(outcomes, RUN_ID, AS_OF, dry_run)
-    summary = G.run_summary(G.revocation_cycle(_seats(t), t.failures, AS_OF, INACTIVITY_DAYS, dry_run), RUN_ID, AS_OF, INACTIVITY_DAYS, dry_run)
-    return outcomes, events, summary
+    return events, G.run_summary(outcomes, RUN_ID, AS_OF, INACTIVITY_DAYS, dry_run)
 
 
 def union_audit_events(spark, root):
     t = _tables(spark, root)
-    _, events, summary = _outcomes_and_events(t)
+    events, summary = _events_and_summary(t)
     return G.union_audit_events(events, summary)
 
 
 def append_audit_trail(spark, root):
     """Append one run's events to a fresh trail and return the trail read back."""
     t = _tables(spark, root)
-    _, events, summary = _outcomes_and_events(t)
+    events, summary = _events_and_summary(t)
     trail = f"{run_folder(spark, 'audit-trail')}/trail"
     return sinks.append_audit_trail(G.union_audit_events(events, summary), trail)
 
@@ -529,6 +531,19 @@ def last_activity_stream(spark, root):
     return spark.read.parquet(f"{folder}/table")
 
 
+def run_results(spark, root):
+    """Threshold or window, number of rows and store errors of each governance query."""
+    t = _tables(spark, root)
+    listing = _listing(t)
+    return runs.run_results(spark, [
+        runs.inactive_users_run(_flat(t), AS_OF, INACTIVITY_DAYS),
+        runs.dormant_seats_run(listing, AS_OF, INACTIVITY_DAYS),
+        runs.licensed_users_run(listing),
+        runs.scan_licenses_run(listing),
+        runs.usage_audit_run(_flat(t), _lookups(t), AUDIT_AS_OF, AUDIT_HOURS),
+    ])
+
+
 # Cross-checks and extra reports
 
 

@@ -8,14 +8,31 @@ stored columns.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seatwise import schemas
 from seatwise.functions.identity import strip_edges
 from seatwise.policy import store_path
 
 ERROR_SEPARATOR = " | "
+# Stores listed at the same time.
+LISTINGS_AT_ONCE = 8
+
+
+@dataclass
+class SeatListing:
+    """The two outputs of a listing: seats of the readable stores, and an error row for each of the others."""
+
+    seats: DataFrame
+    errors: DataFrame
 
 
 def readable_stores(subscriptions: DataFrame, source_errors: DataFrame) -> DataFrame:
@@ -33,12 +50,48 @@ def scan_licenses(licenses: DataFrame, subscriptions: DataFrame, source_errors:
     return licenses.join(stores, "source_rank", "left_semi").select(*licenses.columns)
 
 
-def union_subscriptions(listings: list[DataFrame]) -> DataFrame:
-    """Concatenate per-store listings by column name, keeping every duplicate."""
-    out = listings[0]
-    for other in listings[1:]:
-        out = out.unionByName(other)
-    return out
+def list_seats(licenses: DataFrame, subscriptions: DataFrame, source_errors: DataFrame) -> SeatListing:
+    """Seats of the readable stores from one table, beside the errors of the others."""
+    return SeatListing(
+        scan_licenses(licenses, subscriptions, source_errors),
+        source_errors.select("source_rank", "parent_resource", "error"),
+    )
+
+
+def land_store_listings(
+    subscriptions: DataFrame, exports: Mapping[str, str], folder: str, fmt: str = "parquet"
+) -> SeatListing:
+    """Land the seat export of every subscription store; one that can not be read gives an error row instead.
+
+    ``exports`` maps a store's ``parent_resource`` to the path of its export, whose
+    columns are those of the seat table.  A damaged file only shows while it is read, so
+    each store is copied by a job of its own to a new place under ``folder``, and only
+    complete copies count.  The setting lists a handful of stores; their seats never
+    pass through the driver.
+    """
+    spark = subscriptions.sparkSession
+    stores = subscriptions.select("source_rank", "parent_resource").orderBy("source_rank").collect()
+
+    def land(store) -> str | None:
+        path = exports.get(store["parent_resource"])
+        if path is None:
+            return "no export for this store"
+        try:
+            seats = spark.read.schema(schemas.LICENSES).format(fmt).load(path).withColumns(
+                {"source_rank": F.lit(store["source_rank"]), "parent_resource": F.lit(store["parent_resource"])}
+            )
+            seats.select(*schemas.LICENSES.names).write.parquet(f"{folder}/{store['source_rank']}")
+        except (PySparkException, Py4JJavaError) as error:
+            return str(getattr(error, "java_exception", error)).partition("\n")[0]
+        return None
+
+    with ThreadPoolExecutor(LISTINGS_AT_ONCE) as pool:
+        outcomes = list(zip(stores, pool.map(land, stores), strict=True))
+    landed = [f"{folder}/{store['source_rank']}" for store, error in outcomes if error is None]
+    seats = spark.read.schema(schemas.LICENSES).parquet(*landed) if landed else spark.createDataFrame([], schemas.LICENSES)
+    return SeatListing(
+        seats, spark.createDataFrame([(*store, error) for store, error in outcomes if error is not None], schemas.SOURCE_ERRORS)
+    )
 
 
 def source_error_rollup(source_errors: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def read_if_present(spark, path: str) -> DataFrame | None:
         return None
 
 
-TRAIL_KEY = ("run_id", "event", "user", "parent_resource")
+TRAIL_KEY = ("run_id", "dry_run", "event", "user", "parent_resource")
 
 
 def append_audit_trail(events: DataFrame, trail_path: str) -> DataFrame:
@@ -97,7 +97,8 @@ def append_audit_trail(events: DataFrame, trail_path: str) -> DataFrame:
 
     Events already present with the same run, event kind, user and store are
     skipped (NULL-safe, so a run summary matches itself), which makes a retry
-    of the same run a no-op.  Earlier events are never rewritten.
+    of the same run a no-op.  A dry run and a real run of one id do not stand in
+    for each other.  Earlier events are never rewritten.
     """
     spark = events.sparkSession
     new = events.withColumn("event_date", utc_date(F.col("timestamp")))

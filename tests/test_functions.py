@@ -116,3 +116,10 @@ def test_valid_iso_day(spark):
 
 def test_report_path():
     assert report_path("gs://bucket/audits/", "2026-12-31T21:00:00Z") == "gs://bucket/audits/2026/12/31/21-00/usage_audit.csv"
+
+
+def test_prompt_numbers_keep_their_spelling(spark):
+    payload = '{"text": 9.0, "request": {"query": {"parts": [{"other": {"text": 7.10}, "note": "\\"text\\": 1.0,", "text" : %s}]}}}'
+    literals = ["1.50", "1e5", "1.0", "-0", "1E+2", "0.10 ", "12345678901234567890123", "true", "01", "1."]
+    got = _one(spark, "p string", [(payload % text,) for text in literals], prompt_text(F.col("p")))
+    assert got == ["1.50", "1e5", "1.0", "-0", "1E+2", "0.10", "12345678901234567890123", "true", None, None]
