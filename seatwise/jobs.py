@@ -25,7 +25,9 @@ from seatwise.operators import aggregates as A
 from seatwise.operators import filters as Fl
 from seatwise.operators import joins as J
 from seatwise.plans import activity as P
+from seatwise.plans import entries as E
 from seatwise.plans import governance as G
+from seatwise.plans import inactivity
 from seatwise.plans import reports as R
 from seatwise.plans import runs
 from seatwise.plans import seats as S
@@ -33,7 +35,7 @@ from seatwise.plans import trends as T
 from seatwise.policy import DEFAULT_POLICY
 from seatwise.session import run_folder, use_utc
 from seatwise.sources import licenses as L
-from seatwise.sources import sinks
+from seatwise.sources import sinks, versions
 from seatwise.sources.tables import Tables, scan_logs as flat_view
 from seatwise.sources.tables import scan_usage_export as typed_usage
 from seatwise.streaming.daily_audit import StreamPaths, read_stream_audit, start_daily_audit_stream
@@ -528,7 +530,7 @@ def last_activity_stream(spark, root):
     folder = run_folder(spark, "last-activity-stream")
     q = start_last_activity_stream(spark, _log_files(root), f"{folder}/table", f"{folder}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    return versions.current(spark, f"{folder}/table")[1]
 
 
 def run_results(spark, root):
@@ -623,6 +625,11 @@ def report_path(spark, root):
     return P.report_paths(_flat(_tables(spark, root)), REPORT_ROOT, FIRST_DAY, LAST_DAY)
 
 
+def clean_activity(spark, root):
+    """The log as one row per usable entry, and the others with the reason they were set aside."""
+    return E.store_activity(_flat(_tables(spark, root)), f"{run_folder(spark, 'clean-activity')}/entries").together()
+
+
 # Longer spans
 
 
@@ -645,3 +652,17 @@ def threshold_backtest(spark, root):
 def user_retention(spark, root):
     """How many users of each first week were active in each week after."""
     return T.user_retention(_flat(_tables(spark, root)))
+
+
+def inactivity_changes(spark, root):
+    """Who joined or left the list of inactive users each night, kept from the deliveries alone.
+
+    The nights of the log are caught up on month by month; each run starts from the
+    summary that the one before it stored.
+    """
+    logs, summaries = _flat(_tables(spark, root)), f"{run_folder(spark, 'inactivity')}/summaries"
+    nights = [FIRST_DAY + dt.timedelta(days=n) for n in range((LAST_DAY - FIRST_DAY).days + 1)]
+    for night in nights:
+        if night == LAST_DAY or (night + dt.timedelta(days=1)).day == 1:
+            inactivity.run_nights(logs, summaries, night, FIRST_DAY, INACTIVITY_DAYS)
+    return inactivity.inactivity_changes(spark, summaries)

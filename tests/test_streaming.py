@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seatwise import jobs, schemas
 from seatwise.plans.reports import LicenceLookups, daily_audit_backfill
+from seatwise.sources import versions
 from seatwise.sources.licenses import scan_licenses
 from seatwise.sources.tables import Tables, scan_logs
 from seatwise.streaming.daily_audit import StreamPaths, read_stream_audit, start_daily_audit_stream
@@ -75,7 +76,7 @@ def test_last_activity_stream_matches_batch_across_restart(spark, scratch, odd):
     start_last_activity_stream(spark, feed, table, ckpt, max_files_per_trigger=1).awaitTermination()
     _move_in(parts[3:], feed)
     start_last_activity_stream(spark, feed, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(table)
+    got = versions.current(spark, table)[1]
     rows = query_rows(scan_logs(Tables(spark, odd).logs)).where(F.col("timestamp").isNotNull())
     want = rows.groupBy(F.col("identity").alias("user_email")).agg(
         F.max("timestamp").alias("last_ts"), F.countDistinct("insert_id").alias("query_calls")
