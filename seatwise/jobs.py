@@ -32,6 +32,7 @@ from seatwise.plans import reports as R
 from seatwise.plans import runs
 from seatwise.plans import seats as S
 from seatwise.plans import trends as T
+from seatwise.plans.risk import dormancy_risk as dormancy
 from seatwise.policy import DEFAULT_POLICY
 from seatwise.session import run_folder, use_utc
 from seatwise.sources import licenses as L
@@ -666,3 +667,8 @@ def inactivity_changes(spark, root):
         if night == LAST_DAY or (night + dt.timedelta(days=1)).day == 1:
             inactivity.run_nights(logs, summaries, night, FIRST_DAY, INACTIVITY_DAYS)
     return inactivity.inactivity_changes(spark, summaries)
+
+
+def dormancy_risk(spark, root):
+    """How likely each recently active user is to make no query in the 45 days before the inactivity run."""
+    return dormancy(_flat(_tables(spark, root)), P.cutoff_date(AS_OF, INACTIVITY_DAYS), INACTIVITY_DAYS)
