@@ -29,7 +29,7 @@ from seatwise.plans import entries as E
 from seatwise.plans import governance as G
 from seatwise.plans import inactivity
 from seatwise.plans import reports as R
-from seatwise.plans import runs
+from seatwise.plans import runs, topics
 from seatwise.plans import seats as S
 from seatwise.plans import trends as T
 from seatwise.plans.risk import dormancy_risk as dormancy
@@ -672,3 +672,8 @@ def inactivity_changes(spark, root):
 def dormancy_risk(spark, root):
     """How likely each recently active user is to make no query in the 45 days before the inactivity run."""
     return dormancy(_flat(_tables(spark, root)), P.cutoff_date(AS_OF, INACTIVITY_DAYS), INACTIVITY_DAYS)
+
+
+def prompt_topics(spark, root):
+    """What the logged prompts are about, counted per week."""
+    return topics.prompt_topics(_flat(_tables(spark, root)))
