@@ -14,18 +14,6 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-#: A table of ids and numbers with at most this many rows (some tens of MB) is sent to every executor.
-SENT_ROWS = 1_000_000
-
-
-def sent_if_small(saved_rows: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for a broadcast join if it is small.
-
-    Joined with it, long texts need no shuffle; beyond the bound the join is Spark's choice.
-    """
-    return F.broadcast(saved_rows) if saved_rows.count() <= SENT_ROWS else saved_rows
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
 
@@ -56,7 +44,7 @@ def _state(edges: DataFrame) -> tuple:
 
 def _under_smallest(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
+    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
     return (
         both.where("b > a").join(lowest, "a")
         .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
@@ -65,7 +53,7 @@ def _under_smallest(edges: DataFrame) -> DataFrame:
 
 def _under_smaller(edges: DataFrame) -> DataFrame:
     edges = saved(edges)
-    lowest = saved(edges.groupBy("a").agg(F.min("b").alias("low")))
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
     return (
         edges.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.components import saved, sent_if_small
+from seatwise.llm.components import saved
 from seatwise.llm.hashing import text_blocks, word_hashes
+from seatwise.llm.key_marks import marked
 
 BITS = 12
 
@@ -183,6 +184,8 @@ def mixed_documents(docs: DataFrame, labelled: DataFrame, **options) -> DataFram
     copies = saved(
         mixing_rates(docs.where("doc_id is not null"), labelled, **options)
         .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies")).where("_copies <> 1"))
-    joined = docs.join(sent_if_small(copies), docs["doc_id"].cast("bigint") == F.col("_mixed_id"), "left")
+    seen = marked(docs, docs["doc_id"].cast("bigint"), copies.select("_mixed_id"))
+    repeated = seen.where("_marked").withColumn("_id", F.col("doc_id").cast("bigint")).join(copies, F.col("_id") == F.col("_mixed_id"), "left")
     times = F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1))))
-    return joined.select(*[docs[name] for name in docs.columns], times.alias("_time")).drop("_time")
+    return seen.where("not _marked").drop("_marked").unionByName(
+        repeated.select(*docs.columns, times.alias("_time")).drop("_time"))

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.components import connected_components, saved, sent_if_small
+from seatwise.llm.components import connected_components, saved
 from seatwise.llm.groups import key_groups
 from seatwise.llm.hashing import mix, shingle_sets
+from seatwise.llm.key_marks import holding
 
 RING = 1 << 20
 #: A bucket of the signature bands is compared in blocks of about this many shingles.
@@ -133,7 +134,7 @@ def _confirm(width: int, percent: int):
 
 def _links(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links within each (bucket, cell) of ``cells(doc_id, bucket, cell, probe)``."""
-    rows = texts.join(sent_if_small(cells), "doc_id").select("bucket", "cell", "doc_id", "probe", "text")
+    rows = holding(texts, "doc_id", cells).select("bucket", "cell", "doc_id", "probe", "text")
     return (
         rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
         .mapInArrow(_confirm(width, percent), "a bigint, b bigint")
