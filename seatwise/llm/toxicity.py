@@ -16,9 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.llm.components import saved
 from seatwise.llm.text_features import word_buckets
 
 BITS = 20
+#: A bucket gets a weight if it is in so many texts and its two frequencies lie so many standard errors apart.
+LEAST_TEXTS, CONTRAST = 5, 5.0
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class WordModel:
 
 def fit_positive_unlabelled(
     positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-    *, least_texts: int = 5, contrast: float = 5.0, steps: int = 300, rate: float = 0.05, decay: float = 3e-4,
+    *, least_texts: int = LEAST_TEXTS, contrast: float = CONTRAST, steps: int = 300, rate: float = 0.05, decay: float = 3e-4,
 ) -> WordModel:
     """Minimise the non-negative positive-unlabelled risk of a linear model with the logistic loss.
 
@@ -85,11 +88,24 @@ def fit_positive_unlabelled(
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = pa.array([b.tobytes() for b in word_buckets(batch.column(1), BITS)], pa.binary())
+        found = pa.array([b.astype(np.int32) for b in word_buckets(batch.column(1), BITS)], pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["positive", "buckets"])
 
 
-def fit_toxicity(docs: DataFrame, positives: DataFrame, *, prior: float = 0.1, sample: int = 1500) -> WordModel:
+def _telling_buckets(texts: DataFrame) -> np.ndarray:
+    """The buckets of ``texts(positive, buckets)`` that can get a weight; few of all, and counted in Spark."""
+    size = {positive: max(1, n) for positive, n in texts.groupBy("positive").count().collect()}
+    p, u = F.lit(float(size.get(True, 1))), F.lit(float(size.get(False, 1)))
+    counts = texts.select("positive", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("u"))
+    share = (F.col("p") + F.col("u")) / (p + u)
+    error = F.sqrt(share * (1 - share) * (1 / p + 1 / u))
+    # A little room for rounding; the fit applies the rule itself.
+    telling = counts.where((F.abs(F.col("p") / p - F.col("u") / u) >= 0.999 * CONTRAST * error) & (F.col("p") + F.col("u") >= LEAST_TEXTS))
+    return np.array([bucket for (bucket,) in telling.select("bucket").collect()], np.int32)
+
+
+def fit_toxicity(docs: DataFrame, positives: DataFrame, *, prior: float = 0.1, sample: int = 4000) -> WordModel:
     """Fit on at most ``sample`` confirmed texts and three times as many unlabelled ones.
 
     ``positives`` holds the ``doc_id`` of confirmed toxic texts; ``docs`` are the texts
@@ -104,12 +120,19 @@ def fit_toxicity(docs: DataFrame, positives: DataFrame, *, prior: float = 0.1, s
         chosen(positives, sample).withColumn("positive", F.lit(True))
         .unionByName(chosen(docs, 3 * sample).withColumn("positive", F.lit(False)))
     )
-    rows = (
+    found = saved(
         docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # at most 4 * sample ids
-        .select("positive", "text").mapInArrow(_buckets, "positive boolean, buckets binary").collect()
+        .select("positive", "text").mapInArrow(_buckets, "positive boolean, buckets array<int>")
     )
+    telling = _telling_buckets(found)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [b[np.isin(b, telling)].tobytes() for b in batch.column(1).to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary())], names=["positive", "buckets"])
+
     texts = {True: [], False: []}
-    for positive, buckets in rows:
+    for positive, buckets in found.mapInArrow(cut, "positive boolean, buckets binary").collect():
         texts[positive].append(np.frombuffer(buckets, np.int32))
     return fit_positive_unlabelled(texts[True], texts[False], prior)
 
