@@ -32,6 +32,7 @@ from seatwise.plans import reports as R
 from seatwise.plans import runs, topics
 from seatwise.plans import seats as S
 from seatwise.plans import trends as T
+from seatwise.plans import utilization as U
 from seatwise.plans.risk import dormancy_risk as dormancy
 from seatwise.policy import DEFAULT_POLICY
 from seatwise.session import run_folder, use_utc
@@ -677,3 +678,27 @@ def dormancy_risk(spark, root):
 def prompt_topics(spark, root):
     """What the logged prompts are about, counted per week."""
     return topics.prompt_topics(_flat(_tables(spark, root)))
+
+
+def usage_sessions(spark, root):
+    """Each person's sittings: queries at most half an hour apart."""
+    return U.usage_sessions(_flat(_tables(spark, root)))
+
+
+def seat_utilization(spark, root):
+    """Days with a seat, days of use and days with both, per person and month."""
+    t = _tables(spark, root)
+    return U.seat_utilization(_flat(t), t.seat_snapshots)
+
+
+def reassign_seats(spark, root):
+    """Who gets the seats that the governance run frees: the busiest people without one."""
+    t = _tables(spark, root)
+    revocations = G.revocation_cycle(_seats(t), t.failures, AS_OF, INACTIVITY_DAYS)
+    return U.reassign_seats(_flat(t), t.licenses, revocations, S.cutoff_instant(AS_OF, INACTIVITY_DAYS), AS_OF)
+
+
+def audit_corrections(spark, root):
+    """Past daily audit rows that late log entries changed, with the reports concerned written again."""
+    t = _tables(spark, root)
+    return R.audit_corrections(_flat(t), _lookups(t), run_folder(spark, "audit-corrections"), FIRST_DAY, LAST_DAY)

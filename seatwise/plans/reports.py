@@ -25,7 +25,7 @@ from seatwise.plans.activity import daily_windows, last_activity_with_prompt, wi
 from seatwise.plans.seats import license_details
 from seatwise.policy import DEFAULT_POLICY, Policy
 from seatwise.schemas import AUDIT_COLUMNS
-from seatwise.sources.sinks import write_audit_csv
+from seatwise.sources.sinks import write_audit_csv, write_window_reports
 
 
 @dataclass
@@ -127,6 +127,47 @@ def daily_audit_backfill(
     )
 
 
+def published_entries(flat_logs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The log rows that had arrived when the daily audit of their window was made."""
+    _, window_end = window_of(F.col("timestamp"), policy.audit_close_hour)
+    dated = flat_logs.where(F.col("timestamp").isNotNull()).withColumn("_window_end", window_end)
+    return dated.where(F.col("receive_timestamp") <= F.col("_window_end")).drop("_window_end")
+
+
+def audit_corrections(
+    flat_logs: DataFrame,
+    lookups: LicenceLookups,
+    folder: str,
+    first_day: dt.date,
+    last_day: dt.date,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Rows of past daily audits that late log entries made wrong or incomplete, as they should read.
+
+    ``change`` is ``added`` for a user the published audit lacks, else ``changed``.  The
+    corrected audit is stored under the new ``folder`` once; each window with a change gets its whole report
+    written again under ``folder``, the reports of all others are left alone.
+    """
+    spark = flat_logs.sparkSession
+    daily_audit_backfill(flat_logs, lookups, first_day, last_day, policy).write.parquet(f"{folder}/corrected")
+    corrected = spark.read.parquet(f"{folder}/corrected")
+    published = daily_audit_backfill(published_entries(flat_logs, policy), lookups, first_day, last_day, policy)
+    old = F.struct(*[F.col(f"old.{c}") for c in AUDIT_COLUMNS])
+    new = F.struct(*[F.col(f"new.{c}") for c in AUDIT_COLUMNS])
+    same_row = [F.col(f"old.{c}") == F.col(f"new.{c}") for c in ("window_start", "user_email")]
+    differing = corrected.alias("new").join(published.alias("old"), same_row, "left").where(~old.eqNullSafe(new))
+    differing.select(
+        "new.window_start",
+        "new.window_end",
+        "new.user_email",
+        F.when(F.col("old.user_email").isNull(), "added").otherwise("changed").alias("change"),
+        *[f"new.{c}" for c in AUDIT_COLUMNS if c != "user_email"],
+    ).write.parquet(f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    write_window_reports(corrected, changes, f"{folder}/reports")
+    return changes
+
+
 @dataclass
 class DailyAudit:
     """Result of the daily job: the exported rows and the run-level fields."""

@@ -8,6 +8,7 @@ produced it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise import schemas
-from seatwise.functions.time import report_path, utc_date
+from seatwise.functions.time import instant, report_path, utc_date
 
 # CSV dialect of the exported audit: a header line, values with commas,
 # quotes or line breaks quoted with doubled quotes, nothing trimmed.
@@ -82,6 +83,29 @@ def export_audit_csv(rows: DataFrame, uri: str, single_file: bool = False, repla
     frame.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(uri)
 
 
+# Window reports written at the same time.
+REPORT_WRITERS = 8
+
+
+def write_window_reports(audit: DataFrame, windows: DataFrame, root: str, replace: bool = False) -> None:
+    """Write the report of every window that occurs in ``windows``, each at its dated path.
+
+    The loop runs over window bounds, a few for each day, not over rows; the writes are
+    independent Spark jobs submitted side by side.
+    """
+    text = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+    bounds = windows.select(
+        F.date_format("window_start", text).alias("start"), F.date_format("window_end", text).alias("end")
+    ).distinct().collect()
+
+    def write(bound) -> None:
+        rows = audit.where(F.col("window_start") == instant(bound["start"]))
+        export_audit_csv(rows, report_path(root, bound["end"]), replace=replace)
+
+    with ThreadPoolExecutor(REPORT_WRITERS) as pool:
+        list(pool.map(write, bounds))
+
+
 def read_if_present(spark, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

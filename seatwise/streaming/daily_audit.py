@@ -11,7 +11,6 @@ both by overwrite, so a replayed batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +26,10 @@ from seatwise.plans.activity import daily_windows, window_of
 from seatwise.plans.reports import LicenceLookups, enrich_activity
 from seatwise.policy import DEFAULT_POLICY, Policy
 from seatwise.schemas import AUDIT_COLUMNS
-from seatwise.functions.time import report_path
-from seatwise.sources.sinks import export_audit_csv, read_if_present
+from seatwise.sources.sinks import read_if_present, write_window_reports
 from seatwise.sources.tables import scan_logs
 
 
-# Window reports written concurrently when one batch closes several windows.
-REPORT_WRITERS = 8
-
-
 @dataclass
 class StreamPaths:
     """Where a streaming audit keeps its checkpoint, its table and its CSV reports."""
@@ -111,18 +105,8 @@ def audit_closed_batch(
         .partitionBy("window_start")
         .parquet(paths.table)
     )
-    # One report per closed window.  A batch closes one window a day in
-    # steady state (more when catching up), so this runs over window bounds,
-    # not rows; the writes are independent Spark jobs submitted side by side.
-    stored = spark.read.parquet(paths.table)
-    bounds = batch.select(_iso("window_start").alias("s"), _iso("window_end").alias("e")).distinct().collect()
-
-    def report(bound) -> None:
-        rows = stored.where(F.col("window_start") == instant(bound["s"]))
-        export_audit_csv(rows, report_path(paths.reports, bound["e"]), replace=True)
-
-    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-        list(pool.map(report, bounds))
+    windows = batch.select("window_start", "window_end").distinct()
+    write_window_reports(spark.read.parquet(paths.table), windows, paths.reports, replace=True)
     batch.unpersist()
 
 
