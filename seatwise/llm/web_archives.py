@@ -21,6 +21,8 @@ from seatwise.llm.components import saved
 
 #: An archive is closed once it holds this many bytes, and one read asks for at most about as many as READ_BYTES.
 ARCHIVE_BYTES, READ_BYTES, GAP_BYTES = 1 << 28, 4 << 20, 1 << 14
+#: A task reads about this many bytes of archives.
+TASK_BYTES = 16 << 20
 INDEX = ("page_id bigint, url string, archive string, offset bigint, length bigint, payload_bytes bigint, "
          "payload_digest string, record_type string, refers_to bigint")
 RECORDS = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
@@ -155,10 +157,14 @@ def _read(folder: str):
     return read
 
 
-def read_archives(selected: DataFrame, folder: str) -> DataFrame:
-    """The records of the ``selected`` index rows, parsed; a revisit has no payload but its size and digest."""
+def read_archives(selected: DataFrame, folder: str, *, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The records of the ``selected`` index rows, parsed; a revisit has no payload but its size and digest.
+
+    The index is small beside the archives, so the number of tasks follows the bytes to read.
+    """
     places = selected.select("archive", "offset", "length")
+    tasks = -(-(places.agg(F.sum("length")).first()[0] or 1) // task_bytes)
     return (
-        places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+        places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
         .mapInArrow(_read(folder), RECORDS)
     )

@@ -75,4 +75,6 @@ def test_archived_pages_come_back_whole(spark, scratch):
         assert got[i].payload == (None if i in (1, 8) else payload)
     some = read_archives(index.where(F.col("page_id").isin(4, 7)), scratch).collect()
     assert {r.page_id for r in some} == {4, 7}
+    spread = read_archives(index, scratch, task_bytes=100)
+    assert spread.rdd.getNumPartitions() >= 5 and spread.count() == len(html)
     assert write_archives(pages.limit(0), scratch).count() == 0
