@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -66,7 +67,7 @@ def _blocks(rows: DataFrame, column: str, means: list[float]) -> BlockMatrix:
     centred = F.zip_with(column, centre, lambda x, m: x.cast("double") - m)
     vectors = rows.select("row", array_to_vector(centred).alias("vector"))
     matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector"), 0, len(means))
-    return matrix.toBlockMatrix(BLOCK_ROWS, len(means))
+    return matrix.toBlockMatrix(BLOCK_ROWS, len(means)).persist(StorageLevel.MEMORY_AND_DISK)  # multiplied more than once
 
 
 def _scatter(blocks: BlockMatrix, count: int) -> np.ndarray:
