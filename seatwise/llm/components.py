@@ -43,7 +43,7 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def _under_smallest(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
     return (
         both.where("b > a").join(lowest, "a")

@@ -38,7 +38,7 @@ def marked(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 def holding(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The inner join of ``rows`` with ``wanted`` on ``key``; rows without a match mostly stay where they are."""
     likely = marked(rows, F.col(key), wanted.select(key)).where("_marked").drop("_marked")
-    return likely.join(wanted.hint("merge"), key)  # one plan for tables of every size
+    return likely.repartition(key).join(wanted, key)  # moved by key at every size, so small runs foretell large ones
 
 
 def without(rows: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
