@@ -24,6 +24,8 @@ from seatwise.llm.key_marks import holding
 RING = 1 << 20
 #: A bucket of the signature bands is compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 100_000
+#: A bucket's lowest bits are the number of its band.
+BAND = "(bucket & 63)"
 
 
 @cache
@@ -44,6 +46,7 @@ def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
 
 def _sketches(width: int, bands: int, rows: int):
     salt = mix(np.arange(1, rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    band = np.arange(bands, dtype=np.uint64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +61,8 @@ def _sketches(width: int, bands: int, rows: int):
                 mixed = mix(found)
                 digests.append(tuple(np.array([found.sum(), mixed.sum()], np.uint64).view(np.int64).tolist()))
                 parts = signature(found, bands * rows).reshape(bands, rows).astype(np.uint64)
-                keys.append(mix((parts * salt).sum(axis=1) + np.arange(bands, dtype=np.uint64)).view(np.int64))
+                hashes = mix((parts * salt).sum(axis=1) + band)
+                keys.append((hashes >> np.uint64(6) << np.uint64(6) | band).view(np.int64))
             first, second = zip(*digests, strict=True) if digests else ((), ())
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
@@ -143,7 +147,7 @@ def _links(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> Data
 
 def near_duplicates(
     docs: DataFrame, *, width: int = 5, percent: int = 75, bands: int = 40, rows: int = 5,
-    block_shingles: int = BLOCK_SHINGLES,
+    early_bands: int = 6, block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Group documents whose ``width``-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -153,10 +157,14 @@ def near_duplicates(
 
     * Equal shingle sets are one node from the start, so copies cost one row each.
     * Two sets meet when one of ``bands`` bands of ``rows`` signature coordinates is
-      equal; at the defaults a pair at the threshold is missed once in 50,000.
+      equal; at the defaults a pair at the threshold is missed once in 50,000.  At most
+      64 bands are possible.
+    * The ``early_bands`` are compared first and join most near copies.  In the buckets
+      of the other bands, only documents outside the bucket's main group are then
+      compared with the rest of it, so texts that are already joined need not move again.
     * A bucket is compared in blocks of bounded size.  Where it needs several, the
-      documents that did not join its main group are then compared with all of its
-      blocks, so no link between groups is lost and no pair table is built.
+      documents that did not join its main group are compared with all of its blocks,
+      so no link between groups is lost and no pair table is built.
 
     A null or wordless text has no shingles and no links.  Rows with a null doc_id
     are left out.  Repeated rows count once; a doc_id that comes with several texts
@@ -168,31 +176,32 @@ def near_duplicates(
         "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>",
     ).withColumn("row", F.monotonically_increasing_id()))
     same = ["set_a", "set_b"]
-    # One row stands for each set; a repeated row would cancel out of the checksums that tell buckets apart.
+    # One row stands for each set; a repeated row would cancel out of the checksum that tells buckets apart.
     sets = saved(sketches.groupBy(*same).agg(F.min("doc_id").alias("node"), F.min_by("row", "doc_id").alias("row")))
-    members = (
-        sketches.join(sets.select("row"), "row")
-        .select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    )
-    buckets = (
+    nodes = saved(sketches.join(sets.select("row"), "row").select("doc_id", "n_shingles", "bands"))
+    members = nodes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    # Most buckets hold one document, so only a count of each is shuffled at first.
+    shared = saved(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket"))
+    members = saved(holding(members, "bucket", shared))
+    # Buckets with the same documents are one; the earliest band names it.
+    buckets = saved(
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"),
-             F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
-        .where("size > 1").groupBy("size", "weight", "x", "y").agg(F.min("bucket").alias("bucket"))
+        .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("x"))
+        .groupBy("size", "weight", "x").agg(F.min_by("bucket", F.expr(BAND)).alias("bucket"))
         .select("bucket", F.ceil(F.col("weight") / block_shingles).alias("blocks"))
     )
     placed = saved(
-        members.join(saved(buckets), "bucket")
+        holding(members, "bucket", buckets)
         .select("doc_id", "bucket", "blocks", F.pmod(F.xxhash64("doc_id", "bucket"), "blocks").alias("cell"), "n_shingles")
     )
-    cells = placed.select("doc_id", "bucket", "cell", F.lit(True).alias("probe"))
-    first = saved(_links(texts, cells, width, percent))
-    groups = saved(connected_components(first))
-    split = placed.where("blocks > 1")
-    if not split.isEmpty():
-        cells = saved(_unsettled(split, groups, block_shingles))
-        if not cells.isEmpty():
-            groups = saved(connected_components(first.unionByName(_links(texts, cells, width, percent))))
+    early = f"{BAND} < {early_bands}"
+    cells = placed.where(early).select("doc_id", "bucket", "cell", F.lit(True).alias("probe"))
+    groups = saved(connected_components(_links(texts, cells, width, percent)))
+    # What the early bands have compared in one block is settled; so is a bucket inside one group.
+    cells = saved(_unsettled(placed.where(f"blocks > 1 or not {early}"), groups, block_shingles))
+    if not cells.isEmpty():
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = saved(connected_components(known.unionByName(_links(texts, cells, width, percent))))
     named = saved(
         sets.join(groups, "node", "left")
         .select(*same, F.coalesce("component", "node").alias("component_id"))
@@ -205,15 +214,15 @@ def near_duplicates(
 
 
 def _unsettled(split: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
-    """For buckets of several blocks: every document outside the bucket's main group beside every block."""
+    """Every document outside its bucket's main group, beside every block of the bucket."""
     known = saved(
         split.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     main = (
         known.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-        .groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"))
-        .select("bucket", F.col("main.component").alias("main"))
+        .groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1").select("bucket", F.col("main.component").alias("main"))
     )
     marked = saved(known.join(saved(main), "bucket").withColumn("probe", F.expr("component <> main")))
     parts = saved(
