@@ -33,6 +33,7 @@ from seatwise.plans import runs, topics
 from seatwise.plans import seats as S
 from seatwise.plans import trends as T
 from seatwise.plans import utilization as U
+from seatwise.plans.attribution import prompt_attribution as attributed_prompts
 from seatwise.plans.risk import dormancy_risk as dormancy
 from seatwise.policy import DEFAULT_POLICY
 from seatwise.session import run_folder, use_utc
@@ -680,6 +681,11 @@ def prompt_topics(spark, root):
     return topics.prompt_topics(_flat(_tables(spark, root)))
 
 
+def prompt_attribution(spark, root):
+    """Every query of the log with the one prompt that belongs to it."""
+    return attributed_prompts(_flat(_tables(spark, root)))
+
+
 def usage_sessions(spark, root):
     """Each person's sittings: queries at most half an hour apart."""
     return U.usage_sessions(_flat(_tables(spark, root)))
