@@ -122,6 +122,7 @@ def _cut(length: int):
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # all texts are encoded; a reused Python worker need not keep their words
         pieces, held = [], 0
 
         def out() -> pa.RecordBatch:
