@@ -154,3 +154,17 @@ def toxicity_scores(docs: DataFrame, model: WordModel) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         score, "doc_id bigint, score double")
+
+
+def without_toxic(docs: DataFrame, model: WordModel, *, least: float) -> DataFrame:
+    """The rows of ``docs`` that score below ``least``, with all their columns.
+
+    Each row is judged by its own text, so a null or repeated doc_id makes no difference.
+    """
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")  # 4 MB
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch.column(at)) < least))
+
+    return docs.mapInArrow(clean, docs.schema)
