@@ -148,13 +148,13 @@ def store_logs_by_date(logs: DataFrame, path: str, delivery: str) -> DataFrame:
     A delivery often holds late entries of days that earlier ones have landed.  It
     replaces only what a run under the same ``delivery`` name wrote for its dates, so
     a rerun leaves one copy and other deliveries stay.  Later scans that filter on
-    ``log_date`` read only the matching folders.  There is no shuffle: the log
-    arrives roughly in time order, so each task sorts its rows by date and
-    writes a file for each of the few dates it holds.
+    ``log_date`` read only the matching folders.  Rows are brought together by date in
+    parts of bounded size, so a task sorts and writes as much of a large log as of a small
+    one; a day with very many entries is split over several tasks and files.
     """
     out = logs.withColumn("log_date", utc_date(F.col("timestamp"))).withColumn("delivery", F.lit(delivery))
     (
-        out.sortWithinPartitions("log_date")
+        out.hint("rebalance", "log_date").sortWithinPartitions("log_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_date", "delivery")

@@ -132,3 +132,17 @@ def test_late_entries_join_the_days_already_landed(spark, odd, scratch):
         landed = sinks.store_logs_by_date(logs.where(late), f"{scratch}/logs", "day-2")
         assert landed.count() == landed.select("insert_id").distinct().count() == logs.count()
         assert landed.columns == [*logs.columns, "log_date"]
+
+
+def test_one_part_of_the_log_is_landed_by_several_tasks(spark, odd, scratch):
+    logs = Tables(spark, odd).logs.coalesce(1)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        landed = sinks.store_logs_by_date(logs, f"{scratch}/logs", "day-1")
+    finally:
+        spark.conf.set(size, before)
+    assert landed.count() == logs.count()
+    tasks = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    assert landed.select(tasks.alias("task")).distinct().count() > 1
