@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,14 +75,17 @@ def dormancy_risk(
     )
     earlier = [cutoff - dt.timedelta(days=horizon_days + days) for days in EXAMPLES_BEFORE]
     shared_root(flat_logs.sparkSession)
-    profiles = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        usage_profiles(active_days, [cutoff, *earlier], horizon_days).checkpoint()  # read again in each step of the fit
-    )
+    profiles = usage_profiles(active_days, [cutoff, *earlier], horizon_days).checkpoint()  # read again in each step of the fit
     examples, now = (profiles.where(test) for test in (F.col("cutoff") < F.lit(cutoff), F.col("cutoff") == F.lit(cutoff)))
     if examples.isEmpty():
         return now.select(F.col("identity").alias("user_email"), F.lit(0.5).alias("risk"))
-    model = LogisticRegression(labelCol="stopped", regParam=1e-3).fit(examples)
-    chance = vector_to_array("probability")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    model = LogisticRegression(labelCol="stopped", regParam=1e-3).fit(vectors)
+    # The estimate is a plain expression of the fitted numbers: a plan that holds the model itself would also
+    # have to send the training state that hangs on it to the executors.
+    odds = F.lit(model.intercept)
+    for name, weight in zip(FEATURES, model.coefficients.toArray().tolist(), strict=True):
+        odds = odds + F.col(name) * weight
     # A past in which nobody stopped, or everybody did, has one class only.
-    risk = F.get(chance, F.lit(1)) if model.numClasses > 1 else F.lit(0.0)
-    return model.transform(now).select(F.col("identity").alias("user_email"), risk.alias("risk"))
+    risk = 1 / (1 + F.exp(-odds)) if model.numClasses > 1 else F.lit(0.0)
+    return now.select(F.col("identity").alias("user_email"), risk.alias("risk"))

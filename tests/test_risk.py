@@ -37,3 +37,9 @@ def test_later_entries_change_nothing(spark, odd):
     early = dormancy_risk(logs, dt.date(2026, 9, 10)).collect()
     assert early and {r.risk for r in early} == {0.5}
     assert dormancy_risk(logs.limit(0), CUTOFF).count() == 0
+
+
+def test_the_estimate_is_a_plain_expression(spark, odd):
+    """A fitted model in the plan would be sent to every task with its training state."""
+    rated = dormancy_risk(scan_logs(Tables(spark, odd).logs), CUTOFF)
+    assert "exp(" in (plan := rated._jdf.queryExecution().analyzed().toString().lower()) and "udf" not in plan
