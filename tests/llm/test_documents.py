@@ -16,7 +16,7 @@ from seatwise.llm.near_duplicates import near_duplicates
 from seatwise.llm.packing import WordEncoder, packed_sequences
 from seatwise.llm.quality import fit_preferences, fit_quality, quality_scores
 from seatwise.llm.repeated_lines import normal_form, repeated_lines, without_repeated_lines
-from seatwise.llm.text_features import SHAPE, word_buckets
+from seatwise.llm.text_features import SHAPE, text_shapes, word_buckets
 from seatwise.llm.token_counts import TokenCounter, token_counts
 from seatwise.llm.toxicity import BITS, WordModel, fit_positive_unlabelled, toxicity_scores, without_toxic
 
@@ -227,10 +227,22 @@ def test_share_of_poor_texts_does_not_depend_on_the_sample(spark):
                       for _ in range(60)) for g in good]
     docs = documents(spark, texts)
     labels = spark.createDataFrame(list(enumerate(good)), "doc_id bigint, good boolean")
-    scores = quality_scores(docs, fit_quality(docs, labels, sample=150))
+    scores = quality_scores(docs, fit_quality(docs, labels))
     assert abs(scores.where("score < 0.5").count() / len(texts) - good.count(False) / len(texts)) < 0.05
 
 
+def test_quality_is_learnt_from_every_labelled_text(spark, monkeypatch):
+    """Only one text in 40 tells that digits are poor; all groups of texts count."""
+    monkeypatch.setattr("seatwise.llm.quality.GROUP", 100)
+    texts = ["12 34 56 78" if i % 40 == 0 else "some plain words here" for i in range(800)]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 40 != 0).alias("good"))
+    model = fit_quality(docs, labels)
+    assert np.allclose(model.mean, text_shapes(pa.array(texts)).mean(axis=0))
+    scores = {row.doc_id: row.score for row in quality_scores(docs, model).collect()}
+    assert all((score < 0.5) == (i % 40 == 0) for i, score in scores.items())
+
+
 @pytest.mark.parametrize(("job", "label", "least"), [("document_quality", "quality", 0.97), ("document_toxicity", "toxic", 0.9)])
 def test_held_out_accuracy(spark, data_root, job, label, least):
     root = f"{data_root}/sf0.1"
