@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatwise.llm import jobs
-from seatwise.llm.components import connected_components
+from seatwise.llm.components import connected_components, saved
 from seatwise.llm.mixing import mixed_documents, mixing_rates
 from seatwise.llm.near_duplicates import near_duplicates
 from seatwise.llm.packing import WordEncoder, packed_sequences
@@ -146,6 +147,18 @@ def test_lines_with_a_tenth_of_edits_are_repeated(spark):
     assert got == {(i, 0) for i in range(1, len(texts), 2)}
 
 
+def test_saved_rows_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = shuffled()
+    rows = saved(spark.range(1000).groupBy(F.col("id") % 100).count())
+    for _ in range(50):  # files are removed in the background
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.2)
+    assert not left and rows.count() == 100
+
+
 def test_near_lines_of_a_corpus_against_brute_force(spark, data_root):
     """Every pair of distinct lines is compared by edit distance where lengths and words allow it to be near."""
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
