@@ -16,7 +16,7 @@ from seatwise.llm.mixing import mixed_documents, mixing_rates
 from seatwise.llm.near_duplicates import near_duplicates
 from seatwise.llm.packing import WordEncoder, packed_sequences
 from seatwise.llm.quality import fit_preferences, fit_quality, quality_scores
-from seatwise.llm.repeated_lines import normal_form, repeated_lines, without_repeated_lines
+from seatwise.llm.repeated_lines import _candidates, _lines, line_hashes, normal_form, repeated_lines, without_repeated_lines
 from seatwise.llm.text_features import SHAPE, text_shapes, word_buckets
 from seatwise.llm.token_counts import TokenCounter, token_counts
 from seatwise.llm.toxicity import BITS, WordModel, fit_positive_unlabelled, toxicity_scores, without_toxic
@@ -147,6 +147,12 @@ def test_lines_with_a_tenth_of_edits_are_repeated(spark):
     assert got == {(i, 0) for i in range(1, len(texts), 2)}
 
 
+def test_unrelated_lines_are_no_candidates(spark):
+    pick = random.Random(9)
+    texts = ["\n".join(" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(15)) for _ in range(200)) for _ in range(10)]
+    assert _candidates(line_hashes(_lines(documents(spark, texts)))).count() < 20
+
+
 def test_saved_rows_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
