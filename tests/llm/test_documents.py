@@ -147,6 +147,27 @@ def test_lines_with_a_tenth_of_edits_are_repeated(spark):
     assert got == {(i, 0) for i in range(1, len(texts), 2)}
 
 
+def test_every_near_line_is_found_among_many(spark):
+    """Made-up lines; each has one copy with as many edits as are allowed."""
+    pick = random.Random(6)
+    word = lambda: "".join(pick.choices("abcdefgh", k=5))
+    texts = []
+    for size in [2, 3, 5, 9] * 150 + [12, 20, 31, 60] * 60:
+        line = [word() for _ in range(size)]
+        near = list(line)
+        if size < 12:
+            text = list(" ".join(line))
+            for at in pick.sample([i for i, c in enumerate(text) if c != " "], len(text) // 10):
+                text[at] = "z"
+            near = "".join(text).split(" ")
+        else:
+            for at in pick.sample(range(size), size // 10):
+                near[at] = word()
+        texts += [" ".join(line), " ".join(near)]
+    got = {tuple(row) for row in repeated_lines(documents(spark, texts)).collect()}
+    assert got == {(i, 0) for i in range(1, len(texts), 2)}
+
+
 def test_unrelated_lines_are_no_candidates(spark):
     pick = random.Random(9)
     texts = ["\n".join(" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(15)) for _ in range(200)) for _ in range(10)]
