@@ -3,10 +3,11 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from seatwise.llm.nearest_vectors import nearest_vectors
-from seatwise.llm.similar_vectors import similar_vectors
+from seatwise.llm.similar_vectors import _compare, similar_vectors
 from seatwise.llm.web_archives import read_archives, write_archives
 
 NAN, INF = float("nan"), float("inf")
@@ -43,6 +44,25 @@ def test_similar_vectors_equal_brute_force(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_small_cells_are_compared_together():
+    """Twenty thousand made-up pairs, each in a cell of its own; every second pair is similar."""
+    n = 20_000
+    random = np.random.default_rng(2)
+    one = random.standard_normal((n, 8))
+    other = np.where(np.arange(n)[:, None] % 2 == 0, one * 2, -one)
+    rows = np.stack([one, other], axis=1).reshape(2 * n, 8)
+    cell = np.repeat(np.arange(n), 2)
+    yes = np.ones(2 * n, bool)
+    table = pa.table({
+        "vec_id": np.arange(2 * n), "bucket": cell, "cell": 0 * cell, "filter": cell, "first": yes, "second": yes,
+        "copies": 0 * cell + 1, "embedding": rows.tolist(), "filters": cell[:, None].tolist()})
+    found = list(_compare(0.98)(iter(table.to_batches(max_chunksize=4999))))
+    assert len(found) < 20
+    links = pa.Table.from_batches(found).to_pandas()
+    assert set(links.a[links.links > 0]) == set(np.flatnonzero(cell % 2 == 0))
+    assert set(zip(links.a[links.links == 0], links.b[links.links == 0], strict=True)) == {(2 * i + 1, 2 * i) for i in range(0, n, 2)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rows, table = vectors(spark)
     ids = np.array([i for i, v in enumerate(rows) if whole(v)])
