@@ -117,6 +117,18 @@ def test_packed_pieces_rebuild_every_document(spark):
     assert packed_sequences(documents(spark, []), file).count() == 0
 
 
+def test_words_of_earlier_texts_are_not_encoded_again():
+    letters = "abcdefgh"
+    words = [a + b + c + d + e + f for a in letters for b in letters for c in letters for d in letters for e in letters for f in "abcd,."]
+    texts = pa.array([" ".join(words), "Wait... what?! Ünder the\tİ, don't <|endoftext|> ſo. 3.5; a.b (x) K\u212a"])
+    encoder = WordEncoder(jobs.tokenizer("word_bpe_49k.json"))
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    ids, ends = encoder.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == want
+    encoder.tokenizer = None
+    assert (encoder.encode(texts)[0] == ids).all()
+
+
 def test_repeated_lines_keep_one_occurrence(spark):
     line = " ".join(f"word{i}" for i in range(60))
     near = line.replace("word30", "word3O")
