@@ -4,6 +4,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -180,6 +181,16 @@ def test_every_near_line_is_found_among_many(spark):
     assert got == {(i, 0) for i in range(1, len(texts), 2)}
 
 
+def test_texts_of_long_lines_are_not_stored(spark):
+    pick = random.Random(8)
+    texts = [" ".join("".join(pick.choices("abcdefgh", k=30)) for _ in range(150)) for _ in range(400)]
+    folder = Path(saved(spark.range(1)).sparkSession.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(file.stat().st_size for file in folder.rglob("part-*"))
+    docs, before = documents(spark, texts), stored()
+    assert repeated_lines(docs).count() == 0
+    assert 0 < stored() - before < sum(map(len, texts)) / 2
+
+
 def test_unrelated_lines_are_no_candidates(spark):
     pick = random.Random(9)
     texts = ["\n".join(" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(15)) for _ in range(200)) for _ in range(10)]
