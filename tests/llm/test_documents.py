@@ -17,7 +17,7 @@ from seatwise.llm.mixing import mixed_documents, mixing_rates
 from seatwise.llm.near_duplicates import near_duplicates
 from seatwise.llm.packing import WordEncoder, packed_sequences
 from seatwise.llm.quality import fit_preferences, fit_quality, quality_scores
-from seatwise.llm.repeated_lines import _candidates, _lines, line_hashes, normal_form, repeated_lines, without_repeated_lines
+from seatwise.llm.repeated_lines import _between_groups, _candidates, _lines, line_hashes, normal_form, repeated_lines, without_repeated_lines
 from seatwise.llm.text_features import SHAPE, text_shapes, word_buckets
 from seatwise.llm.token_counts import TokenCounter, token_counts
 from seatwise.llm.toxicity import BITS, WordModel, fit_positive_unlabelled, toxicity_scores, without_toxic
@@ -191,6 +191,16 @@ def test_texts_of_long_lines_are_not_stored(spark):
     assert 0 < stored() - before < sum(map(len, texts)) / 2
 
 
+def test_lines_with_a_passage_in_common_are_not_paired_by_it(spark):
+    """Made-up lines; their pairs would grow with the square of the lines."""
+    passage = "see the notes at the end"
+    texts = [" ".join([*(f"a{i}x{j}" for j in range(4)), passage, *(f"b{i}x{j}" for j in range(4))]) for i in range(100)]
+    texts += [f"{i * 7919} {passage} {i * 104729}" for i in range(100)]
+    texts += [texts[0].replace("a0x0", "other"), texts[150].replace("notes", "motes")]
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    assert 2 <= _between_groups(_lines(documents(spark, texts)), groups, 90).count() < 1000
+
+
 def test_unrelated_lines_are_no_candidates(spark):
     pick = random.Random(9)
     texts = ["\n".join(" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(15)) for _ in range(200)) for _ in range(10)]
