@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm import jobs
 from seatwise.llm.components import connected_components, saved
-from seatwise.llm.mixing import mixed_documents, mixing_rates
+from seatwise.llm.mixing import _training_rows, mixed_documents, mixing_rates, word_shares
 from seatwise.llm.near_duplicates import near_duplicates
 from seatwise.llm.packing import WordEncoder, packed_sequences
 from seatwise.llm.quality import fit_preferences, fit_quality, quality_scores
@@ -255,6 +255,17 @@ def test_near_lines_of_a_corpus_against_brute_force(spark, data_root):
     assert len(got - want) <= 0.01 * len(got)  # near by words, not quite by characters
 
 
+def test_training_texts_are_sent_without_the_words_they_lack():
+    texts = pa.array(["one two two", "", None])
+    (sent,) = _training_rows(iter([pa.RecordBatch.from_arrays([pa.array(["a", "b", None]), texts], names=["domain", "text"])]))
+    assert sum(len(r["places"]) + len(r["shares"]) for r in sent.to_pylist()) == 2 * (2 + 4)
+    shares = word_shares(texts)[0]
+    for want, row in zip(shares, sent.to_pylist(), strict=True):
+        found = np.zeros_like(want)
+        found[np.frombuffer(row["places"], np.uint16)] = np.frombuffer(row["shares"], np.float32)
+        assert (found == want).all()
+
+
 def test_rare_domains_gain_weight(spark):
     texts = [f"the and of with {i} the" for i in range(90)] + [f"der und von mit {i} der" for i in range(30)]
     docs = documents(spark, texts + [None, ""]).withColumn("lang", F.when(F.col("doc_id") < 90, "en").otherwise("de"))
